@@ -12,6 +12,11 @@ import pytest
 from pyspark.sql import SparkSession
 
 DATA_ROOT = os.environ["TEST_DATA_DIR"]
+REPO_ROOT = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+# Python workers import the package too.
+os.environ["PYTHONPATH"] = os.pathsep.join(
+    p for p in (REPO_ROOT, os.environ.get("PYTHONPATH", "")) if p
+)
 
 
 def data_dir(name: str) -> str:
@@ -27,6 +32,7 @@ def spark():
         .config("spark.ui.enabled", "false")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.adaptive.enabled", "true")
+        .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
