@@ -194,7 +194,7 @@ def sequence_round_trip(
 def generated_total_sort(
     spark: SparkSession, base_dir: str, seed: int = 42, parts: int = 5, out_dir: str | None = None
 ) -> DataFrame:
-    """The reference total-sort job end to end: generate as many random
+    """A total sort end to end from generated input: generate as many random
     records as ``seq_pairs`` holds, store them as SequenceFiles, read them
     back, sample split points and sort into ``parts`` range parts written as
     ``key TAB value`` text."""

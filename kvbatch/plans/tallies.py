@@ -36,9 +36,9 @@ def sum_by_key(spark: SparkSession, base_dir: str, out_dir: str | None = None) -
     return totals
 
 
-def reference_zero_sums(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The reference sum job as written: its mapper emits 0 for every record,
-    so every distinct key totals 0."""
+def zero_sums(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every distinct word with a total of 0: the sum job run with a mapper
+    that emits 0 for every record, which lists the distinct keys."""
     return sum_per_key(tallies(spark, base_dir), "key", F.lit(0)).select("key", "total")
 
 
