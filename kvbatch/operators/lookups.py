@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from kvbatch.operators.positions import default_partitions
+from kvbatch.operators.positions import PID, ranged_sorted
 
 
 def lookup_all(
@@ -61,25 +61,26 @@ def lookup_closest(
     first table key of the nearest later task (a table of one row per task).
     Nothing is quadratic and no task receives more than its key range.
     """
-    n = partitions or default_partitions(table)
     keys = smallest_values(table, key, value).select(
-        F.col(key).alias("_k"), F.lit(1).alias("_side"), F.struct(F.col(key).alias("k"), F.col(value).alias("v")).alias("_hit")
+        F.col(key).alias("_k"),
+        F.lit(1).alias("_side"),
+        F.struct(F.col(key).alias("k"), F.col(value).alias("v")).alias("_hit"),
     )
     asks = probes.select(F.col(probe).alias("_k")).filter(F.col("_k").isNotNull()).distinct()
-    asks = asks.select("_k", F.lit(0).alias("_side"), F.lit(None).cast(keys.schema["_hit"].dataType).alias("_hit"))
-    merged = (
-        keys.unionByName(asks)
-        .repartitionByRange(n, "_k", "_side")
-        .withColumn("_pid", F.spark_partition_id())
+    asks = asks.select(
+        "_k", F.lit(0).alias("_side"), F.lit(None).cast(keys.schema["_hit"].dataType).alias("_hit")
     )
-    after = Window.partitionBy("_pid").orderBy("_k", "_side").rowsBetween(0, Window.unboundedFollowing)
+    # One numbered copy of the merged order feeds both the in-task scan and the
+    # per-task first keys, so both agree on which task holds each key.
+    merged = ranged_sorted(keys.unionByName(asks), [], ["_k", "_side"], partitions)
+    after = Window.partitionBy(PID).orderBy("_k", "_side").rowsBetween(0, Window.unboundedFollowing)
     merged = merged.withColumn("_next", F.min("_hit").over(after))
-    firsts = merged.groupBy("_pid").agg(F.min("_hit").alias("_first"))
-    later = Window.orderBy("_pid").rowsBetween(1, Window.unboundedFollowing)
-    carry = firsts.select(F.col("_pid").alias("_cpid"), F.min("_first").over(later).alias("_carry"))
+    firsts = merged.groupBy(PID).agg(F.min("_hit").alias("_first"))
+    later = Window.orderBy(PID).rowsBetween(1, Window.unboundedFollowing)
+    carry = firsts.select(F.col(PID).alias("_cpid"), F.min("_first").over(later).alias("_carry"))
     answers = (
         merged.filter(F.col("_side") == 0)
-        .join(F.broadcast(carry), F.col("_pid") == F.col("_cpid"), "left")
+        .join(F.broadcast(carry), F.col(PID) == F.col("_cpid"), "left")
         .select(F.col("_k").alias("_ak"), F.coalesce("_next", "_carry").alias("_ans"))
     )
     out = probes.join(answers, probes[probe] == answers["_ak"], "left")
