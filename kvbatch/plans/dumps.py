@@ -336,8 +336,9 @@ def partial_sort_lookup(
     """Re-key dump lines as integers (bad keys quarantined), write ``parts``
     hash-placed key-sorted parts, then return every record for each probe.
 
-    The probes join the table on (part, key): the probe side's part values
-    let dynamic partition pruning skip the parts no probe can hit.
+    The probes join the table on (part, key), so each probe is matched only
+    within its key's part; inside a part the rows are stored in key order,
+    and Parquet row-group statistics skip ranges no probe falls in.
     """
     out = out_dir or fresh_dir(spark, "partial_sort_lookup")
     kv = kv_records(spark, base_dir)

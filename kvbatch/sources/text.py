@@ -80,3 +80,43 @@ def read_kv_text(spark: SparkSession, path: str | list[str], sep: str = "\t") ->
 
     k, v = split_key_value("value", sep)
     return read_lines(spark, path).select(k.alias("key"), v.alias("value"))
+
+
+TEXT_INPUT = "org.apache.hadoop.mapreduce.lib.input.TextInputFormat"
+
+
+def read_line_offsets(
+    spark: SparkSession,
+    paths: list[str] | str,
+    delimiter: str | None = None,
+    max_split_bytes: int | None = None,
+) -> DataFrame:
+    """Lines of large text files with byte offsets, read by Hadoop's line
+    reader as (path, offset, line).
+
+    Unlike whole-file reads, this splits big files across tasks (plain and
+    bzip2 files split; gzip does not), so a single multi-gigabyte file is
+    read in parallel. LF, CR and CRLF end lines, or ``delimiter`` when given;
+    a leading UTF-8 byte-order mark is skipped but counted in offsets, and
+    codecs are chosen by file extension. Each path is read as its own input
+    so every line keeps its file's name. ``max_split_bytes`` caps the bytes
+    per task; offsets do not depend on it.
+    """
+    sc = spark.sparkContext
+    conf = {}
+    if delimiter:
+        conf["textinputformat.record.delimiter"] = delimiter
+    if max_split_bytes:
+        conf["mapreduce.input.fileinputformat.split.maxsize"] = str(max_split_bytes)
+    rdds = []
+    for path in [paths] if isinstance(paths, str) else list(paths):
+        rdd = sc.newAPIHadoopFile(
+            path,
+            TEXT_INPUT,
+            "org.apache.hadoop.io.LongWritable",
+            "org.apache.hadoop.io.Text",
+            conf=conf or None,
+        )
+        rdds.append(rdd.map(lambda kv, p=path: (p, kv[0], kv[1])))
+    rdd = sc.union(rdds) if rdds else sc.emptyRDD()
+    return spark.createDataFrame(rdd, "path string, offset long, line string")
