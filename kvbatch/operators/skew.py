@@ -1,0 +1,35 @@
+"""Spread hot keys over several tasks before a hash exchange.
+
+A key holding more rows than an average task (total / partitions) is "hot".
+Fewer than ``partitions`` keys can be hot, so the table of hot keys has a
+proven size bound and is broadcast. Rows of a hot key get a salt in
+[0, ceil(rows / per_task)) from a hash of their own content, so a retried
+task places every row exactly where the first attempt did; all other rows get
+salt 0 and stay together.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+SALT = "_salt"
+
+
+def spread_hot_keys(
+    df: DataFrame, key: str, partitions: int, content: Sequence[str]
+) -> DataFrame:
+    """Add ``_salt`` so that (key, _salt) splits hot keys into task-sized groups."""
+    counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
+    total = counts.agg(F.sum("_rows")).first()[0] or 0
+    per_task = max(1, -(-total // max(1, partitions)))
+    hot = counts.filter(F.col("_rows") > per_task).select(
+        F.col(key).alias("_hot_key"), F.ceil(F.col("_rows") / F.lit(per_task)).cast("long").alias("_buckets")
+    )
+    joined = df.join(F.broadcast(hot), df[key] == hot["_hot_key"], "left")
+    salt = F.when(
+        F.col("_buckets").isNull(), F.lit(0)
+    ).otherwise(F.pmod(F.xxhash64(*[F.col(c) for c in content]), F.col("_buckets")))
+    return joined.withColumn(SALT, salt.cast("long")).drop("_hot_key", "_buckets")
