@@ -390,3 +390,35 @@ def approx_distinct_keys(spark: SparkSession, base_dir: str, rsd: float = 0.01)
     sketches built per task: no shuffle of the keys themselves."""
     kv = kv_records(spark, base_dir)
     return kv.agg(F.approx_count_distinct("key", rsd).cast("double").alias("estimate"))
+
+
+# Dump files with the day named by their dt= folder and the day they landed.
+LATE_LANDINGS_SQL = """
+SELECT path, CAST(regexp_extract(path, 'dt=([0-9]{4}-[0-9]{2}-[0-9]{2})', 1) AS DATE) AS folder_day,
+       CAST(landed AT TIME ZONE 'UTC' AS DATE) AS landed_day,
+       (CAST(landed AT TIME ZONE 'UTC' AS DATE)
+        - CAST(regexp_extract(path, 'dt=([0-9]{4}-[0-9]{2}-[0-9]{2})', 1) AS DATE))::INTEGER AS days_late,
+       count(*) AS lines
+FROM kv_lines GROUP BY path, landed
+"""
+
+
+def late_landings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each dump file with the day its dt= folder names, the UTC day it
+    landed, how many days late that is, and its line count; files that land
+    late still belong to their folder's day.
+
+    Days are computed from epoch seconds, so the result does not depend on
+    the session time zone.
+    """
+    lines = read_table(spark, base_dir, "kv_lines").select("path", "landed")
+    per_file = lines.groupBy("path", "landed").agg(F.count(F.lit(1)).alias("lines"))
+    folder = F.to_date(F.regexp_extract("path", r"dt=(\d{4}-\d{2}-\d{2})", 1))
+    landed_day = F.date_from_unix_date(F.floor(F.unix_seconds("landed") / 86400).cast("int"))
+    return per_file.select(
+        "path",
+        folder.alias("folder_day"),
+        landed_day.alias("landed_day"),
+        F.datediff(landed_day, folder).alias("days_late"),
+        "lines",
+    )

@@ -182,3 +182,36 @@ def archive_regroup_in(members: DataFrame, out: str) -> DataFrame:
     files = members.withColumnRenamed("member", "path")
     lines = regroup_files(files, out, ["archive", "path"], groups=False, mode="error")
     return lines.select("archive", "path", "key", "value")
+
+
+# Deliveries per file, with the copy the jobs keep (latest arrival, then id).
+REDELIVERY_REPORT_SQL = """
+WITH ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY archive, path ORDER BY arrived DESC, file_id DESC) AS r
+  FROM text_files
+)
+SELECT archive, path, count(*) AS deliveries, count(DISTINCT content) AS distinct_contents,
+       min(arrived) AS first_arrived, max(arrived) AS last_arrived,
+       max(CASE WHEN r = 1 THEN file_id END) AS kept_file_id
+FROM ranked GROUP BY archive, path
+"""
+
+
+def redelivery_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Deliveries per file (archive, path): how many copies arrived, how many
+    distinct contents they carried, first and last arrival, and the id of the
+    copy the jobs keep (latest arrival, ties by larger id).
+
+    One aggregation over the file table, combined per task before the
+    shuffle; contents are compared by fingerprint (SHA-256 and a 64-bit
+    hash), so no content is shuffled.
+    """
+    files = landed(spark, base_dir)
+    fingerprint = F.struct(F.xxhash64("content"), F.sha2(F.col("content"), 256))
+    return files.groupBy("archive", "path").agg(
+        F.count(F.lit(1)).alias("deliveries"),
+        F.count_distinct(fingerprint).alias("distinct_contents"),
+        F.min("arrived").alias("first_arrived"),
+        F.max("arrived").alias("last_arrived"),
+        F.max(F.struct("arrived", "file_id"))["file_id"].alias("kept_file_id"),
+    )
