@@ -27,7 +27,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 RECORD_FIELDS = [
@@ -130,9 +131,7 @@ def split_records(
     return df.select(*inputs).mapInArrow(run, schema)
 
 
-def is_compressed(name: str):
+def is_compressed(name: str) -> Column:
     """True for names ending in '.gz' or '.bz2'."""
-    from pyspark.sql import functions as F
-
     c = F.col(name)
     return c.endswith(".gz") | c.endswith(".bz2")

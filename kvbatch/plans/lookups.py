@@ -7,8 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kvbatch.operators import lookups
-from kvbatch.operators.positions import range_parts, with_positions
-from kvbatch.operators.splits import exact_split_points, range_part, split_values
+from kvbatch.operators.positions import range_parts
 from kvbatch.sources.keyed import read_keyed_table, write_keyed_table
 from kvbatch.sources.sequence import read_sequence_files, write_map_file
 from kvbatch.sources.tables import read_table

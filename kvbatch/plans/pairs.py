@@ -14,7 +14,8 @@ from kvbatch.operators.sampling import choose_files, sample_records, sampled_spl
 from kvbatch.operators.splits import exact_split_points, range_part, split_values
 from kvbatch.sources.sequence import COMPRESSION_TYPES, read_sequence_file, write_sequence_file
 from kvbatch.sources.tables import read_table
-from kvbatch.sources.text import write_kv_text, write_lines, kv_line
+from kvbatch.operators.records import line_counts
+from kvbatch.sources.text import kv_line, read_lines, write_kv_text, write_lines
 from kvbatch.sources.workspace import fresh_dir
 
 # Rows placed in part (key AND 0x7fffffff) mod 3, numbered inside each part.
@@ -229,9 +230,6 @@ def sequence_dump(
 ) -> DataFrame:
     """Dump (key int, value) records read from pair files as ``key TAB value``
     text, read the text back and count each distinct line."""
-    from kvbatch.operators.records import line_counts
-    from kvbatch.sources.text import read_lines
-
     out = out_dir or fresh_dir(spark, "sequence_dump")
     write_kv_text(pair_files, out, mode="overwrite")
     return line_counts(read_lines(spark, out))

@@ -9,7 +9,6 @@ import urllib.parse
 
 import pytest
 from pyspark.errors import AnalysisException
-from pyspark.sql import functions as F
 
 from kvbatch.sources.archive import inventory, read_members
 from kvbatch.sources.keyed import lookup_literal, read_keyed_table, read_layout, write_keyed_table
