@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kvbatch.operators import lookups
-from kvbatch.operators.positions import range_parts
+from kvbatch.operators.positions import default_partitions, with_positions
+from kvbatch.operators.splits import exact_split_points, range_part, split_values
 from kvbatch.sources.keyed import read_keyed_table, write_keyed_table
 from kvbatch.sources.sequence import read_sequence_files, write_map_file
 from kvbatch.sources.tables import read_table
@@ -45,6 +46,20 @@ LEFT JOIN best cb ON cb.key = c.ck
 """
 
 
+# Range parts cut at exact split points (positions ceil(n/3) and ceil(2n/3)
+# of the sorted keys), numbered inside each part.
+MAPFILE_PARTS_SQL = """
+WITH ranked AS (
+  SELECT key, row_number() OVER (ORDER BY key) AS r, count(*) OVER () AS n FROM map_entries
+),
+splits AS (SELECT key AS s FROM ranked WHERE r IN ((n + 2) // 3, (2 * n + 2) // 3)),
+parted AS (
+  SELECT m.*, (SELECT count(*) FROM splits WHERE s <= m.key)::INTEGER AS part FROM map_entries m
+)
+SELECT part, row_number() OVER (PARTITION BY part ORDER BY key, value) AS pos, key, value FROM parted
+"""
+
+
 def entries(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "map_entries").select("key", "value")
 
@@ -106,23 +121,46 @@ def keyed_table_write(
 
 
 def mapfile_export(
-    spark: SparkSession, base_dir: str, parts: int = 3, out_dir: str | None = None
+    spark: SparkSession,
+    base_dir: str,
+    parts: int = 3,
+    out_dir: str | None = None,
+    partitions: int | None = None,
 ) -> DataFrame:
     """Export the entries as ``parts`` range parts of MapFiles (sorted data
     plus index) whose concatenation is in key order, then read the parts back
     in order with their positions.
 
-    Every part is sorted before it reaches the writer; the MapFile writer
+    Parts are cut at exact split points, so equal keys share a part. Each
+    part is written by several tasks: task t of part p holds positions
+    ``t * per_task + 1`` onwards, so a part's MapFiles, taken in file-name
+    order, are one sorted run, and no task holds more than ``per_task`` rows.
+    Every file is sorted before it reaches the writer; the MapFile writer
     itself rejects a key lower than its predecessor.
     """
     out = out_dir or fresh_dir(spark, "mapfile_export")
-    ordered = range_parts(entries(spark, base_dir), ["key"], ["value"], partitions=parts)
-    write_map_file(ordered.select("key", "value"), out, mode="overwrite")
-    files = {str(p): f"{out}/data/part-r-{p:05d}/data" for p in range(parts)}
+    df = entries(spark, base_dir)
+    n = partitions or default_partitions(df)
+    splits = split_values(exact_split_points(df, "key", parts), "key")
+    ranked = with_positions(
+        df.withColumn("part", range_part("key", splits)), ["key", "value"], ["part"], few_parts=True
+    )
+    largest = ranked.groupBy("part").count().agg(F.max("count")).first()[0] or 0
+    per_part = max(1, n // parts)
+    per_task = max(1, -(-largest // per_part))
+    task = F.col("part") * F.lit(per_part) + F.floor((F.col("pos") - 1) / F.lit(per_task))
+    placed = (
+        ranked.withColumn("_task", task.cast("int"))
+        .repartitionById(parts * per_part, "_task")
+        .sortWithinPartitions("pos")
+    )
+    write_map_file(placed.select("key", "value"), out, mode="overwrite")
+    files = {str(t): f"{out}/data/part-r-{t:05d}/data" for t in range(parts * per_part)}
     back = read_sequence_files(spark, files, key_type="string", value_type="string", dataset=False)
+    t = F.col("file").cast("int")
     return back.select(
-        F.col("file").cast("int").alias("part"),
-        (F.col("seq_no") + 1).alias("pos"),
+        (t / F.lit(per_part)).cast("int").alias("part"),
+        ((t % F.lit(per_part)) * F.lit(per_task) + F.col("seq_no") + 1).alias("pos"),
         "key",
         "value",
     )
