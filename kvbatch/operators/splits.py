@@ -54,12 +54,18 @@ def split_values(split_df: DataFrame, key: str) -> list:
 
 def range_part(key: str | Column, splits: Sequence) -> Column:
     """Number of split points <= key: a key equal to a split point goes to the
-    higher part, and equal keys share a part."""
+    higher part, and equal keys share a part.
+
+    Built as a balanced binary search over the sorted split points, so a row
+    makes log2(len(splits)) comparisons.
+    """
     k = F.col(key) if isinstance(key, str) else key
-    if not splits:
-        return F.lit(0)
-    terms = [F.when(k >= F.lit(s), 1).otherwise(0) for s in splits]
-    total = terms[0]
-    for t in terms[1:]:
-        total = total + t
-    return total.cast("int")
+    points = list(splits)
+
+    def search(lo: int, hi: int) -> Column:
+        if lo == hi:
+            return F.lit(lo)
+        mid = (lo + hi) // 2
+        return F.when(k >= F.lit(points[mid]), search(mid + 1, hi)).otherwise(search(lo, mid))
+
+    return search(0, len(points)).cast("int")

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kvbatch.functions.kv import hash_part, strict_int
-from kvbatch.operators.positions import range_parts, with_positions
+from kvbatch.operators.positions import with_positions
 from kvbatch.operators.records import (
     int_key_rejects,
     line_counts,
@@ -217,15 +217,22 @@ def kv_text_to_sequence(
     return back.groupBy("key", "value").agg(F.count(F.lit(1)).alias("copies"))
 
 
-def regroup(spark: SparkSession, base_dir: str, partitions: int | None = None) -> DataFrame:
+def regroup(spark: SparkSession, base_dir: str, parts: int | None = None) -> DataFrame:
     """Bring equal text keys together in key order, keeping every record.
 
-    Range partitioning on the key alone keeps each key in one part and orders
-    the parts; inside a part rows follow key, value, path, offset.
+    Parts are key ranges cut at exact split points (``parts`` of them, by
+    default the shuffle partition count; equal split points merge), so each
+    key lies in one part and every key of part i sorts before those of part
+    i+1. Inside a part rows follow key, value, path, offset. The work is
+    spread by (part, key, value, path, offset), so a key holding a tenth of
+    the rows is still one part but is numbered by several tasks.
     """
     df = kv_records(spark, base_dir)
-    out = range_parts(df, ["key"], ["value", "path", "offset"], partitions=partitions)
-    return out.select("part", "pos", "key", "value", "path", "offset")
+    n = parts or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    splits = sorted(set(split_values(exact_split_points(df, "key", n), "key")))
+    parted = df.withColumn("part", range_part("key", splits))
+    ranked = with_positions(parted, ["key", "value", "path", "offset"], part_by=["part"], few_parts=True)
+    return ranked.select("part", "pos", "key", "value", "path", "offset")
 
 
 def total_sort_text_keys(
