@@ -29,6 +29,7 @@ from kvbatch.sources.sequence import read_sequence_file, write_sequence_file
 from kvbatch.sources.tables import read_table
 from kvbatch.sources.text import read_lines, write_kv_text
 from kvbatch.sources.versions import commit_version, current_version, new_version_path
+from kvbatch.sources.versions import commit_output, output_folder
 from kvbatch.sources.workspace import fresh_dir
 
 # Dump lines split at the first tab, as DuckDB SQL over the kv_lines table.
@@ -144,9 +145,10 @@ def bracket_keys(spark: SparkSession, base_dir: str, out_dir: str | None = None)
 
     Map-only: no shuffle. A rerun replaces the output folder.
     """
-    out = out_dir or fresh_dir(spark, "bracket_keys")
+    out = output_folder(spark, out_dir, "bracket_keys")
     df = wrap_key(kv_records(spark, base_dir))
-    write_kv_text(df, out, mode="overwrite")
+    write_kv_text(df, out)
+    commit_output(spark, out_dir, out)
     return df
 
 
@@ -175,18 +177,17 @@ def int_key_quarantine(
     (``records/`` and ``quarantine/``) from one scan of the input; the
     quarantine is returned as read back.
     """
-    out = out_dir or fresh_dir(spark, "int_key_quarantine")
+    out = output_folder(spark, out_dir, "int_key_quarantine")
     kv = kv_records(spark, base_dir)
     tagged = kv.withColumn("_ik", strict_int("key"))
     (
         tagged.filter(F.col("_ik").isNotNull())
         .select("path", "offset", F.col("_ik").alias("key"), "value")
-        .write.mode("overwrite")
+        .write
         .parquet(f"{out}/records")
     )
-    int_key_rejects(kv).select("path", "offset", "raw_key", "reason").write.mode(
-        "overwrite"
-    ).parquet(f"{out}/quarantine")
+    int_key_rejects(kv).select("path", "offset", "raw_key", "reason").write.parquet(f"{out}/quarantine")
+    commit_output(spark, out_dir, out)
     return spark.read.parquet(f"{out}/quarantine")
 
 
@@ -199,8 +200,9 @@ def tag_values(spark: SparkSession, base_dir: str, suffix: str = "!") -> DataFra
 def kv_text_write(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write records as ``key TAB value LF`` text, read the folder back, and
     count each distinct line."""
-    out = out_dir or fresh_dir(spark, "kv_text_write")
-    write_kv_text(kv_records(spark, base_dir), out, mode="overwrite")
+    out = output_folder(spark, out_dir, "kv_text_write")
+    write_kv_text(kv_records(spark, base_dir), out)
+    commit_output(spark, out_dir, out)
     return line_counts(read_lines(spark, out))
 
 
@@ -209,11 +211,12 @@ def kv_text_to_sequence(
 ) -> DataFrame:
     """Convert dump lines into Text/Text SequenceFiles, read them back and
     count each distinct (key, value)."""
-    out = out_dir or fresh_dir(spark, "kv_text_to_sequence")
+    out = output_folder(spark, out_dir, "kv_text_to_sequence")
     write_sequence_file(
-        kv_records(spark, base_dir), out, key_type="string", value_type="string", mode="overwrite"
+        kv_records(spark, base_dir), out, key_type="string", value_type="string"
     )
     back = read_sequence_file(spark, out, key_type="string", value_type="string")
+    commit_output(spark, out_dir, out)
     return back.groupBy("key", "value").agg(F.count(F.lit(1)).alias("copies"))
 
 
@@ -245,14 +248,15 @@ def total_sort_text_keys(
     value, path and offset), so no part is sorted by a single task. The parts
     are written as ``key TAB value`` text, one folder per part.
     """
-    out = out_dir or fresh_dir(spark, "total_sort_text_keys")
+    out = output_folder(spark, out_dir, "total_sort_text_keys")
     df = kv_records(spark, base_dir)
     splits = split_values(exact_split_points(df, "key", parts), "key")
     parted = df.withColumn("part", range_part("key", splits))
     ranked = with_positions(
         parted, ["key", "value", "path", "offset"], part_by=["part"], few_parts=True
     )
-    write_kv_text(ranked, f"{out}/text", mode="overwrite")
+    write_kv_text(ranked, f"{out}/text")
+    commit_output(spark, out_dir, out)
     return ranked.select("part", "pos", "key", "value", "path", "offset")
 
 
@@ -269,17 +273,17 @@ def kv_to_keyed_table(
 
     Returns the written table read back.
     """
-    out = out_dir or fresh_dir(spark, "kv_to_keyed_table")
+    out = output_folder(spark, out_dir, "kv_to_keyed_table")
     kv = kv_records(spark, base_dir)
-    int_key_rejects(kv).write.mode("overwrite").parquet(f"{out}/quarantine")
+    int_key_rejects(kv).write.parquet(f"{out}/quarantine")
     write_keyed_table(
         to_int_key(kv, on_error="drop"),
         f"{out}/table",
         order_by=["value", "path", "offset"],
         parts=parts,
         placement="int",
-        mode="overwrite",
-    )
+            )
+    commit_output(spark, out_dir, out)
     return read_keyed_table(spark, f"{out}/table").select(
         "part", "pos", "key", "value", "path", "offset"
     )
@@ -347,17 +351,16 @@ def partial_sort_lookup(
     within its key's part; inside a part the rows are stored in key order,
     and Parquet row-group statistics skip ranges no probe falls in.
     """
-    out = out_dir or fresh_dir(spark, "partial_sort_lookup")
+    out = output_folder(spark, out_dir, "partial_sort_lookup")
     kv = kv_records(spark, base_dir)
-    int_key_rejects(kv).write.mode("overwrite").parquet(f"{out}/quarantine")
+    int_key_rejects(kv).write.parquet(f"{out}/quarantine")
     write_keyed_table(
         to_int_key(kv, on_error="drop"),
         f"{out}/table",
         order_by=["value", "path", "offset"],
         parts=parts,
         placement="int",
-        mode="overwrite",
-    )
+            )
     table = read_keyed_table(spark, f"{out}/table")
     probes = (
         read_table(spark, base_dir, "key_probes")
@@ -368,6 +371,7 @@ def partial_sort_lookup(
     hits = table.join(
         probes, (table["part"] == probes["ppart"]) & (table["key"] == probes["pkey"])
     )
+    commit_output(spark, out_dir, out)
     return hits.select("probe_id", "key", "part", "path", "offset", "value")
 
 
@@ -380,15 +384,15 @@ def hot_key_lookup(
     literal: the part is folded into a constant and prunes the other parts'
     folders, and Parquet statistics skip row groups outside the key.
     """
-    out = out_dir or fresh_dir(spark, "hot_key_lookup")
+    out = output_folder(spark, out_dir, "hot_key_lookup")
     write_keyed_table(
         int_keyed_records(spark, base_dir),
         out,
         order_by=["value", "path", "offset"],
         parts=parts,
         placement="int",
-        mode="overwrite",
-    )
+            )
+    commit_output(spark, out_dir, out)
     return lookup_literal(spark, out, key).select("path", "offset", "key", "value")
 
 

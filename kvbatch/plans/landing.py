@@ -18,9 +18,10 @@ from kvbatch.operators.aggregates import record_counters as counters_of
 from kvbatch.operators.lines import is_compressed, split_records
 from kvbatch.operators.records import line_counts
 from kvbatch.sources.files import latest_deliveries
+from kvbatch.sources.sequence import prepare_dataset_dir
 from kvbatch.sources.tables import read_table
 from kvbatch.sources.text import read_lines, write_kv_text, write_lines
-from kvbatch.sources.workspace import fresh_dir
+from kvbatch.sources.versions import commit_output, output_folder
 
 
 def landed(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -77,10 +78,11 @@ def long_record_quarantine(
 ) -> DataFrame:
     """Lines the length limit drops, with offsets and lengths, written to a
     quarantine folder and returned as read back."""
-    out = out_dir or fresh_dir(spark, "long_record_quarantine")
+    out = output_folder(spark, out_dir, "long_record_quarantine")
     recs = split_records(plain_files(spark, base_dir), keep=["file_id"], decompress=False)
     long = recs.filter(F.col("length") >= max_bytes).select("file_id", "offset", "length")
-    long.write.mode("overwrite").parquet(f"{out}/quarantine")
+    long.write.parquet(f"{out}/quarantine")
+    commit_output(spark, out_dir, out)
     return spark.read.parquet(f"{out}/quarantine")
 
 
@@ -90,7 +92,9 @@ def offset_keyed_lines(files: DataFrame, keep=("path",)) -> DataFrame:
     return recs.select(*keep, bracket("offset").alias("key"), F.col("line").alias("value"))
 
 
-def write_regrouped(df: DataFrame, out: str, mode: str, partitions: int | None = None) -> None:
+def write_regrouped(
+    df: DataFrame, out: str, mode: str = "error", partitions: int | None = None
+) -> None:
     """Write ``key TAB value`` text grouped by key in ascending byte order:
     range-partitioned on the key, sorted inside each file."""
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -103,18 +107,17 @@ def regroup_files(
     out: str,
     keep=("path",),
     groups: bool = True,
-    mode: str = "overwrite",
+    fail_if_exists: bool = False,
 ) -> DataFrame:
     """Offset-keyed regroup of a file DataFrame: writes the grouped text to
-    ``out/text`` and the counters to ``out/_counters``; returns the lines."""
+    ``out/text`` and the counters to ``out/_counters``; returns the lines.
+    With ``fail_if_exists`` the job stops before any work if ``out`` exists."""
     spark = files.sparkSession
     lines = offset_keyed_lines(files, keep)
-    if mode != "overwrite":
-        spark.createDataFrame([], "value string").write.mode(mode).option(
-            "mapreduce.fileoutputcommitter.marksuccessfuljobs", "false"
-        ).text(out)
-    write_regrouped(lines, f"{out}/text", mode="overwrite")
-    counters_of(lines, "key", groups).coalesce(1).write.mode("overwrite").json(f"{out}/_counters")
+    if fail_if_exists:
+        prepare_dataset_dir(spark, out, "error")
+    write_regrouped(lines, f"{out}/text")
+    counters_of(lines, "key", groups).coalesce(1).write.json(f"{out}/_counters")
     return lines
 
 
@@ -127,8 +130,9 @@ def offset_regroup(spark: SparkSession, base_dir: str, out_dir: str | None = Non
     """Lines of the loose files (latest delivery per path, decompressed by
     extension) keyed by bracketed offset, written grouped by key, with
     MAPPER, REDUCE and TOTAL counters. A rerun replaces the output."""
-    out = out_dir or fresh_dir(spark, "offset_regroup")
+    out = output_folder(spark, out_dir, "offset_regroup")
     lines = regroup_files(loose_latest(spark, base_dir), out, ["path"], groups=True)
+    commit_output(spark, out_dir, out)
     return lines.select("path", "key", "value")
 
 
@@ -142,18 +146,20 @@ def record_counters(spark: SparkSession, base_dir: str) -> DataFrame:
 def recompress_text(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the loose files' lines as gzip-compressed text, read the folder
     back and count each distinct line."""
-    out = out_dir or fresh_dir(spark, "recompress_text")
+    out = output_folder(spark, out_dir, "recompress_text")
     lines = split_records(loose_latest(spark, base_dir))
-    write_lines(lines, out, "line", mode="overwrite", compression="gzip")
+    write_lines(lines, out, "line", compression="gzip")
+    commit_output(spark, out_dir, out)
     return line_counts(read_lines(spark, out))
 
 
 def decompress_text(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Decompress the loose gzip and bzip2 files into plain text, read the
     folder back and count each distinct line."""
-    out = out_dir or fresh_dir(spark, "decompress_text")
+    out = output_folder(spark, out_dir, "decompress_text")
     files = loose_latest(spark, base_dir).filter(is_compressed("path"))
-    write_lines(split_records(files), out, "line", mode="overwrite")
+    write_lines(split_records(files), out, "line")
+    commit_output(spark, out_dir, out)
     return line_counts(read_lines(spark, out))
 
 
@@ -166,7 +172,7 @@ def small_file_scan_in(files: DataFrame) -> DataFrame:
 def small_file_regroup_in(files: DataFrame, out: str) -> DataFrame:
     """Offset-keyed regroup of a packed folder read, counting mapped records
     only (MAPPER and TOTAL); fails if ``out`` exists."""
-    lines = regroup_files(files, out, ["path"], groups=False, mode="error")
+    lines = regroup_files(files, out, ["path"], groups=False, fail_if_exists=True)
     return lines.select("path", "key", "value")
 
 
@@ -180,7 +186,7 @@ def archive_regroup_in(members: DataFrame, out: str) -> DataFrame:
     """Offset-keyed regroup of archive members, with MAPPER and TOTAL
     counters; fails if ``out`` exists."""
     files = members.withColumnRenamed("member", "path")
-    lines = regroup_files(files, out, ["archive", "path"], groups=False, mode="error")
+    lines = regroup_files(files, out, ["archive", "path"], groups=False, fail_if_exists=True)
     return lines.select("archive", "path", "key", "value")
 
 

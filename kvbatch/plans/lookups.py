@@ -12,7 +12,7 @@ from kvbatch.operators.splits import exact_split_points, range_part, split_value
 from kvbatch.sources.keyed import read_keyed_table, write_keyed_table
 from kvbatch.sources.sequence import read_sequence_files, write_map_file
 from kvbatch.sources.tables import read_table
-from kvbatch.sources.workspace import fresh_dir
+from kvbatch.sources.versions import commit_output, output_folder
 
 LOOKUP_ALL_SQL = """
 SELECT p.probe_id, m.key, m.value FROM key_probes p JOIN map_entries m ON p.probe = m.key
@@ -91,9 +91,9 @@ def keyed_table_probe(
 ) -> DataFrame:
     """Write the entries as a sorted keyed table, then answer exact and
     closest-following lookups for every probe from the written table."""
-    out = out_dir or fresh_dir(spark, "keyed_table_probe")
+    out = output_folder(spark, out_dir, "keyed_table_probe")
     write_keyed_table(
-        entries(spark, base_dir), out, order_by=["value"], parts=parts, placement="hash", mode="overwrite"
+        entries(spark, base_dir), out, order_by=["value"], parts=parts, placement="hash"
     )
     table = read_keyed_table(spark, out).select("key", "value")
     asked = probes(spark, base_dir)
@@ -104,6 +104,7 @@ def keyed_table_probe(
         F.col("value").alias("closest_value"),
     )
     both = exact.join(near, exact["probe_id"] == near["_pid"])
+    commit_output(spark, out_dir, out)
     return both.select("probe_id", "probe", "found", "value", "closest_key", "closest_value")
 
 
@@ -113,10 +114,11 @@ def keyed_table_write(
     """Write the entries as ``parts`` key-sorted parts placed by a hash of the
     key, with the part count and key type recorded; returns the table read
     back."""
-    out = out_dir or fresh_dir(spark, "keyed_table_write")
+    out = output_folder(spark, out_dir, "keyed_table_write")
     write_keyed_table(
-        entries(spark, base_dir), out, order_by=["value"], parts=parts, placement="hash", mode="overwrite"
+        entries(spark, base_dir), out, order_by=["value"], parts=parts, placement="hash"
     )
+    commit_output(spark, out_dir, out)
     return read_keyed_table(spark, out).select("part", "pos", "key", "value")
 
 
@@ -138,7 +140,7 @@ def mapfile_export(
     Every file is sorted before it reaches the writer; the MapFile writer
     itself rejects a key lower than its predecessor.
     """
-    out = out_dir or fresh_dir(spark, "mapfile_export")
+    out = output_folder(spark, out_dir, "mapfile_export")
     df = entries(spark, base_dir)
     n = partitions or default_partitions(df)
     splits = split_values(exact_split_points(df, "key", parts), "key")
@@ -154,10 +156,11 @@ def mapfile_export(
         .repartitionById(parts * per_part, "_task")
         .sortWithinPartitions("pos")
     )
-    write_map_file(placed.select("key", "value"), out, mode="overwrite")
+    write_map_file(placed.select("key", "value"), out)
     files = {str(t): f"{out}/data/part-r-{t:05d}/data" for t in range(parts * per_part)}
     back = read_sequence_files(spark, files, key_type="string", value_type="string", dataset=False)
     t = F.col("file").cast("int")
+    commit_output(spark, out_dir, out)
     return back.select(
         (t / F.lit(per_part)).cast("int").alias("part"),
         ((t % F.lit(per_part)) * F.lit(per_task) + F.col("seq_no") + 1).alias("pos"),

@@ -16,7 +16,7 @@ from kvbatch.sources.sequence import COMPRESSION_TYPES, read_sequence_file, writ
 from kvbatch.sources.tables import read_table
 from kvbatch.operators.records import line_counts
 from kvbatch.sources.text import kv_line, read_lines, write_kv_text, write_lines
-from kvbatch.sources.workspace import fresh_dir
+from kvbatch.sources.versions import commit_output, output_folder
 
 # Rows placed in part (key AND 0x7fffffff) mod 3, numbered inside each part.
 PARTIAL_SORT_SQL = """
@@ -94,7 +94,7 @@ def _sorted_parts(df: DataFrame, splits: list, out: str) -> DataFrame:
     """Range parts at ``splits`` with positions; parts written as key TAB value."""
     parted = df.withColumn("part", range_part("key", splits))
     ranked = with_positions(parted, ["key", "value", "file", "seq_no"], ["part"], few_parts=True)
-    write_lines(ranked, out, kv_line("key", "value"), mode="overwrite", partition_by=["part"])
+    write_lines(ranked, out, kv_line("key", "value"), partition_by=["part"])
     return ranked
 
 
@@ -103,10 +103,11 @@ def total_sort(
 ) -> DataFrame:
     """Sort records globally into ``parts`` range parts cut at exact split
     points and write them as ``key TAB value`` text, one folder per part."""
-    out = out_dir or fresh_dir(spark, "total_sort")
+    out = output_folder(spark, out_dir, "total_sort")
     df = pairs(spark, base_dir)
     splits = split_values(exact_split_points(df, "key", parts), "key")
     ranked = _sorted_parts(df, splits, out)
+    commit_output(spark, out_dir, out)
     return ranked.select("part", "pos", "key", "value", "file", "seq_no")
 
 
@@ -152,10 +153,11 @@ def total_sort_pairs(
 ) -> DataFrame:
     """Total sort into ``parts`` range parts at split points taken from a key
     sample; parts written as ``key TAB value`` text."""
-    out = out_dir or fresh_dir(spark, "total_sort_pairs")
+    out = output_folder(spark, out_dir, "total_sort_pairs")
     df = pairs(spark, base_dir)
     splits = _sampled_splits(df, ["file", "seq_no"], parts, seed, "file")
     ranked = _sorted_parts(df, splits, out)
+    commit_output(spark, out_dir, out)
     return ranked.select("part", "pos", "file", "seq_no", "key", "value")
 
 
@@ -180,15 +182,16 @@ def sequence_round_trip(
 ) -> DataFrame:
     """Write all (key, value) pairs as SequenceFiles under NONE, RECORD and
     BLOCK compression and read each folder back."""
-    out = out_dir or fresh_dir(spark, "sequence_round_trip")
+    out = output_folder(spark, out_dir, "sequence_round_trip")
     df = pairs(spark, base_dir).select("key", "value")
     back = None
     for ct in COMPRESSION_TYPES:
-        write_sequence_file(df, f"{out}/{ct.lower()}", compression_type=ct, mode="overwrite")
+        write_sequence_file(df, f"{out}/{ct.lower()}", compression_type=ct)
         got = read_sequence_file(spark, f"{out}/{ct.lower()}").select(
             F.lit(ct).alias("compression"), "key", "value"
         )
         back = got if back is None else back.unionByName(got)
+    commit_output(spark, out_dir, out)
     return back
 
 
@@ -199,18 +202,19 @@ def generated_total_sort(
     records as ``seq_pairs`` holds, store them as SequenceFiles, read them
     back, sample split points and sort into ``parts`` range parts written as
     ``key TAB value`` text."""
-    out = out_dir or fresh_dir(spark, "generated_total_sort")
+    out = output_folder(spark, out_dir, "generated_total_sort")
     n = read_table(spark, base_dir, "seq_pairs").count()
     gen = generate(spark, n, "random", seed).select(
         F.col("key").cast("int").alias("key"),
         F.concat(F.lit("Line... "), F.format_string("%04d", F.col("i"))).alias("value"),
     )
-    write_sequence_file(gen, f"{out}/input", mode="overwrite")
+    write_sequence_file(gen, f"{out}/input")
     back = read_sequence_file(spark, f"{out}/input")
     splits = _sampled_splits(back, ["value"], parts, seed, None)
     parted = back.withColumn("part", range_part("key", splits))
     ranked = with_positions(parted, ["key", "value"], ["part"], few_parts=True)
-    write_lines(ranked, f"{out}/sorted", kv_line("key", "value"), mode="overwrite", partition_by=["part"])
+    write_lines(ranked, f"{out}/sorted", kv_line("key", "value"), partition_by=["part"])
+    commit_output(spark, out_dir, out)
     return ranked.select("part", "pos", "key", "value")
 
 
@@ -230,6 +234,7 @@ def sequence_dump(
 ) -> DataFrame:
     """Dump (key int, value) records read from pair files as ``key TAB value``
     text, read the text back and count each distinct line."""
-    out = out_dir or fresh_dir(spark, "sequence_dump")
-    write_kv_text(pair_files, out, mode="overwrite")
+    out = output_folder(spark, out_dir, "sequence_dump")
+    write_kv_text(pair_files, out)
+    commit_output(spark, out_dir, out)
     return line_counts(read_lines(spark, out))

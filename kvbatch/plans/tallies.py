@@ -10,7 +10,7 @@ from kvbatch.operators.aggregates import sum_by_key as sum_per_key
 from kvbatch.sources.sequence import read_sequence_file, write_sequence_file
 from kvbatch.sources.tables import read_table
 from kvbatch.sources.text import write_kv_text
-from kvbatch.sources.workspace import fresh_dir
+from kvbatch.sources.versions import commit_output, output_folder
 
 KEY_TOTALS_SQL = """
 SELECT key, sum(n)::BIGINT AS total, count(*) AS records FROM tallies GROUP BY key
@@ -30,9 +30,10 @@ def tallies(spark: SparkSession, base_dir: str) -> DataFrame:
 def sum_by_key(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Sum the counts per word as 64-bit integers (no 32-bit wrap), with the
     number of records, and write ``key TAB total`` text."""
-    out = out_dir or fresh_dir(spark, "sum_by_key")
+    out = output_folder(spark, out_dir, "sum_by_key")
     totals = sum_per_key(tallies(spark, base_dir), "key", "n")
-    write_kv_text(totals, out, "key", "total", mode="overwrite")
+    write_kv_text(totals, out, "key", "total")
+    commit_output(spark, out_dir, out)
     return totals
 
 
@@ -45,10 +46,11 @@ def zero_sums(spark: SparkSession, base_dir: str) -> DataFrame:
 def sequence_write(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write (key text, n int) records as block-compressed SequenceFiles, read
     them back with the declared types and count each distinct pair."""
-    out = out_dir or fresh_dir(spark, "sequence_write")
+    out = output_folder(spark, out_dir, "sequence_write")
     pairs = tallies(spark, base_dir).select("key", F.col("n").alias("value"))
     write_sequence_file(
-        pairs, out, key_type="string", value_type="int", compression_type="BLOCK", mode="overwrite"
+        pairs, out, key_type="string", value_type="int", compression_type="BLOCK"
     )
     back = read_sequence_file(spark, out, key_type="string", value_type="int")
+    commit_output(spark, out_dir, out)
     return back.groupBy("key", F.col("value").alias("n")).agg(F.count(F.lit(1)).alias("copies"))

@@ -48,3 +48,27 @@ def commit_version(spark: SparkSession, root: str, seq: int, path: str) -> None:
     spark.createDataFrame([(seq, path)], "seq long, path string").coalesce(1).write.mode(
         "append"
     ).json(f"{root}/{COMMITS}")
+
+
+def output_folder(spark: SparkSession, out_dir: str | None, name: str) -> str:
+    """The folder one run of a job writes into.
+
+    Without ``out_dir``: a fresh folder under the shared work folder. With it:
+    a new version folder under ``out_dir``, which :func:`commit_output` makes
+    current once every write has finished; a rerun therefore replaces the
+    output without deleting anything, and a run that stops early leaves the
+    previous output in force.
+    """
+    if out_dir is None:
+        from kvbatch.sources.workspace import fresh_dir
+
+        return fresh_dir(spark, name)
+    return new_version_path(spark, out_dir)[1]
+
+
+def commit_output(spark: SparkSession, out_dir: str | None, folder: str) -> None:
+    """Make ``folder`` (from :func:`output_folder`) the current output."""
+    if out_dir is None:
+        return
+    seq = int(folder.rsplit("/v", 1)[1].split("-", 1)[0])
+    commit_version(spark, out_dir, seq, folder)

@@ -53,10 +53,12 @@ def test_loose_file_jobs(spark, base):
 def test_regroup_output_is_sorted_by_key(spark, small):
     import glob
 
+    from kvbatch.sources.versions import current_version
     from kvbatch.sources.workspace import fresh_dir
 
-    out = fresh_dir(spark, "t-regroup")
-    L.offset_regroup(spark, small, out_dir=out)
+    root = fresh_dir(spark, "t-regroup")
+    L.offset_regroup(spark, small, out_dir=root)
+    out = current_version(spark, root)
     keys = []
     for name in sorted(glob.glob(out.replace("file:", "") + "/text/part-*")):
         with open(name, "rb") as fh:

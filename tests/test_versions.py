@@ -42,3 +42,15 @@ def test_failing_rekey_stops_the_job(spark):
     with pytest.raises(Exception, match="invalid integer key"):
         to_int_key(df, on_error="fail").collect()
     assert to_int_key(df.filter(F.col("key") == "7"), on_error="fail").first().key == 7
+
+
+def test_rerun_with_an_output_folder_replaces_without_deleting(spark, small):
+    from kvbatch.plans import tallies
+
+    out = fresh_dir(spark, "t-rerun")
+    tallies.sum_by_key(spark, small, out_dir=out)
+    first = current_version(spark, out)
+    tallies.sum_by_key(spark, small, out_dir=out)
+    second = current_version(spark, out)
+    assert first != second
+    assert spark.read.text(first).count() == spark.read.text(second).count() > 0
