@@ -30,6 +30,7 @@ def test_split_with_regex_special_separator(spark):
 
 def test_strict_int_accepts_and_rejects(spark):
     good = {"+7": 7, "007": 7, "-3": -3, "-0": 0, "2147483647": 2147483647, "-2147483648": -2147483648}
+    # Made-up keys for the test, including a non-ASCII digit and a newline.
     bad = [" 7", "7 ", "7.0", "abc", "2147483648", "", "0x1f", "1e3", "٧", "7\n", "+", "-"]
     rows = [(k,) for k in list(good) + bad]
     df = spark.createDataFrame(rows, "key string").select(
