@@ -33,3 +33,13 @@ def record_counters(df: DataFrame, key: str = "key", groups: bool = True) -> Dat
         agg = df.agg(F.count(F.lit(1)).alias("MAPPER")).withColumn("TOTAL", F.col("MAPPER"))
         names = ["MAPPER", "TOTAL"]
     return agg.unpivot([], names, "counter", "value")
+
+
+def route_counters(df: DataFrame, labels: dict[str, str]) -> DataFrame:
+    """Rows per kind (route null) and per (kind, route), with the kind's
+    display label, from rows carrying ``kind`` and ``route``."""
+    counts = df.groupingSets([["kind"], ["kind", "route"]], "kind", "route").agg(
+        F.count(F.lit(1)).alias("records")
+    )
+    label = F.create_map(*[F.lit(x) for kv in labels.items() for x in kv])
+    return counts.select("kind", "route", label[F.col("kind")].alias("label"), "records")

@@ -60,3 +60,33 @@ def line_counts(df: DataFrame, line: str | Column = "value", name: str = "line")
     """One row per distinct line with ``n``, its number of occurrences."""
     c = F.col(line) if isinstance(line, str) else line
     return df.groupBy(c.alias(name)).agg(F.count(F.lit(1)).alias("n"))
+
+
+ROUTE_KINDS = ("seq", "text", "map")
+
+
+def drop_long_records(df: DataFrame, max_bytes: int, length: str = "length") -> DataFrame:
+    """Keep records whose byte length (terminator included) is below
+    ``max_bytes``; offsets of the kept records are unchanged."""
+    return df.filter(F.col(length) < F.lit(max_bytes))
+
+
+def classify_routes(
+    df: DataFrame, key: str = "key", kinds: tuple[str, ...] = ROUTE_KINDS
+) -> DataFrame:
+    """Add ``kind`` (key up to its first '/') and ``route`` (the whole key),
+    keeping only rows whose kind is exactly one of ``kinds``."""
+    from kvbatch.functions.kv import first_segment
+
+    tagged = df.withColumn("kind", first_segment(key)).withColumn("route", F.col(key))
+    return tagged.filter(F.col("kind").isin(*kinds))
+
+
+def number_records(
+    df: DataFrame, scope: list[str], order_by: list[str], name: str = "n"
+) -> DataFrame:
+    """Number rows 1, 2, 3 within each ``scope`` in ``order_by`` order, spread
+    over many tasks however large one scope is."""
+    from kvbatch.operators.positions import with_positions
+
+    return with_positions(df, order_by, scope, pos_col=name)

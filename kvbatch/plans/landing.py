@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from kvbatch.functions.kv import bracket
 from kvbatch.operators.aggregates import record_counters as counters_of
 from kvbatch.operators.lines import is_compressed, split_records
+from kvbatch.operators.records import drop_long_records as drop_long
 from kvbatch.operators.records import line_counts
 from kvbatch.sources.files import latest_deliveries
 from kvbatch.sources.sequence import prepare_dataset_dir
@@ -70,7 +71,7 @@ def drop_long_records(spark: SparkSession, base_dir: str, max_bytes: int = 1000)
     """Lines of plain files whose bytes plus terminator are fewer than
     ``max_bytes``, with their true offsets (dropped lines shift nothing)."""
     recs = split_records(plain_files(spark, base_dir), keep=["file_id"], decompress=False)
-    return recs.filter(F.col("length") < max_bytes).select("file_id", "offset", "line")
+    return drop_long(recs, max_bytes).select("file_id", "offset", "line")
 
 
 def long_record_quarantine(

@@ -4,12 +4,13 @@ samples, generated records and SequenceFile round trips."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kvbatch.functions.kv import bracket, hash_part
+from kvbatch.functions.kv import bracket
+from kvbatch.operators import sorts
 from kvbatch.operators.generate import generate_records as generate
-from kvbatch.operators.positions import default_partitions, with_positions
+from kvbatch.operators.positions import with_positions
 from kvbatch.operators.sampling import choose_files, sample_records, sampled_split_points
 from kvbatch.operators.splits import exact_split_points, range_part, split_values
 from kvbatch.sources.sequence import COMPRESSION_TYPES, read_sequence_file, write_sequence_file
@@ -80,8 +81,7 @@ def wrap_key(
 def partial_sort(spark: SparkSession, base_dir: str, parts: int = 3) -> DataFrame:
     """Place records in ``parts`` parts by key hash and sort each part by
     (key, value, file, seq_no); no order between parts."""
-    df = pairs(spark, base_dir).withColumn("part", hash_part("key", parts))
-    ranked = with_positions(df, ["key", "value", "file", "seq_no"], ["part"], few_parts=True)
+    ranked = sorts.partial_sort(pairs(spark, base_dir), "key", ["value", "file", "seq_no"], parts)
     return ranked.select("part", "pos", "key", "value", "file", "seq_no")
 
 
@@ -92,8 +92,7 @@ def split_points_exact(spark: SparkSession, base_dir: str, parts: int = 5) -> Da
 
 def _sorted_parts(df: DataFrame, splits: list, out: str) -> DataFrame:
     """Range parts at ``splits`` with positions; parts written as key TAB value."""
-    parted = df.withColumn("part", range_part("key", splits))
-    ranked = with_positions(parted, ["key", "value", "file", "seq_no"], ["part"], few_parts=True)
+    ranked = sorts.total_sort(df, "key", ["value", "file", "seq_no"], splits=splits)
     write_lines(ranked, out, kv_line("key", "value"), partition_by=["part"])
     return ranked
 
@@ -168,13 +167,10 @@ def secondary_sort(spark: SparkSession, base_dir: str, partitions: int | None =
     part; the rank window reuses that partitioning and sort, so there is one
     shuffle.
     """
-    df = pairs(spark, base_dir)
-    n = partitions or default_partitions(df)
-    grouped = df.repartition(n, "key").sortWithinPartitions("key", "value", "file", "seq_no")
-    w = Window.partitionBy("key").orderBy("value", "file", "seq_no")
-    return grouped.select(
-        "key", F.row_number().over(w).cast("int").alias("rank"), "value", "file", "seq_no"
+    ranked = sorts.secondary_sort(
+        pairs(spark, base_dir), ["key"], ["value", "file", "seq_no"], partitions=partitions
     )
+    return ranked.select("key", "rank", "value", "file", "seq_no")
 
 
 def sequence_round_trip(
