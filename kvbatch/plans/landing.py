@@ -198,7 +198,7 @@ WITH ranked AS (
   FROM text_files
 )
 SELECT archive, path, count(*) AS deliveries, count(DISTINCT content) AS distinct_contents,
-       min(arrived) AS first_arrived, max(arrived) AS last_arrived,
+       min(arrived) AT TIME ZONE 'UTC' AS first_arrived, max(arrived) AT TIME ZONE 'UTC' AS last_arrived,
        max(CASE WHEN r = 1 THEN file_id END) AS kept_file_id
 FROM ranked GROUP BY archive, path
 """
