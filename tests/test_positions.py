@@ -93,3 +93,29 @@ def test_split_points_of_text_keys_use_byte_order(spark):
     ordered = sorted(keys, key=lambda s: s.encode("utf-8"))
     n = len(ordered)
     assert splits == [ordered[math.ceil(i * n / 4) - 1] for i in range(1, 4)]
+
+
+def test_positions_with_nulls_match_python(spark):
+    from hypothesis import HealthCheck, given, settings
+    from hypothesis import strategies as st
+
+    keys = st.one_of(st.none(), st.integers(-3, 3))
+    rows = st.lists(st.tuples(keys, keys, st.text(alphabet="ab", max_size=2)), min_size=1, max_size=40)
+
+    @settings(max_examples=15, deadline=None, suppress_health_check=list(HealthCheck))
+    @given(rows)
+    def check(data):
+        data = [(p, k, v, i) for i, (p, k, v) in enumerate(data)]
+        df = spark.createDataFrame(data, "p int, k int, v string, i long")
+        got = sorted((r.p is None, r.p, r.pos, r.i) for r in with_positions(df, ["k", "v", "i"], ["p"], partitions=3).collect())
+
+        def nulls_first(x):
+            return (x is not None, x if x is not None else 0)
+
+        expected = []
+        for part in {p for p, _, _, _ in data}:
+            members = sorted((r for r in data if r[0] == part), key=lambda r: (nulls_first(r[1]), r[2], r[3]))
+            expected += [(part is None, part, n + 1, r[3]) for n, r in enumerate(members)]
+        assert got == sorted(expected)
+
+    check()
