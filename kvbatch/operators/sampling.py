@@ -47,6 +47,29 @@ def sample_records(
     return records.orderBy("_u").limit(max_rows).drop("_u")
 
 
+def sample_split_points(
+    df: DataFrame,
+    key: str,
+    id_cols: Sequence[str],
+    parts: int = 5,
+    probability: float = 0.1,
+    max_rows: int = 50,
+    seed: int = 42,
+    file_col: str | None = None,
+    max_files: int = 3,
+) -> list:
+    """Split points for a ``parts``-way total sort estimated from a key
+    sample: records sampled as :func:`sample_records` does (from at most
+    ``max_files`` files when ``file_col`` is given), at most ``max_rows``
+    keys brought to the driver, candidates merged so points strictly
+    increase."""
+    if file_col:
+        files = choose_files(df, file_col, max_files, seed)
+        df = df.join(F.broadcast(files), file_col, "left_semi")
+    sample = sample_records(df, id_cols, probability, max_rows, seed).select(key)
+    return sampled_split_points([r[0] for r in sample.collect()], parts)
+
+
 def sampled_split_points(keys: Sequence, parts: int) -> list:
     """Split points from a sorted sample: the keys at positions
     round(i * len / parts) for i = 1..parts-1, with equal candidates merged so

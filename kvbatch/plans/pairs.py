@@ -11,7 +11,7 @@ from kvbatch.functions.kv import bracket
 from kvbatch.operators import sorts
 from kvbatch.operators.generate import generate_records as generate
 from kvbatch.operators.positions import with_positions
-from kvbatch.operators.sampling import choose_files, sample_records, sampled_split_points
+from kvbatch.operators.sampling import choose_files, sample_records, sample_split_points
 from kvbatch.operators.splits import exact_split_points, range_part, split_values
 from kvbatch.sources.sequence import COMPRESSION_TYPES, read_sequence_file, write_sequence_file
 from kvbatch.sources.tables import read_table
@@ -129,11 +129,7 @@ def sample_keys(
 
 
 def _sampled_splits(df: DataFrame, id_cols, parts: int, seed: int, file_col: str | None) -> list:
-    if file_col:
-        files = choose_files(df, file_col, 3, seed)
-        df = df.join(F.broadcast(files), file_col, "left_semi")
-    sample = sample_records(df, id_cols, 0.1, 50, seed).select("key")
-    return sampled_split_points([r.key for r in sample.collect()], parts)
+    return sample_split_points(df, "key", id_cols, parts, 0.1, 50, seed, file_col, 3)
 
 
 def split_points_sampled(

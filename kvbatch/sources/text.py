@@ -120,3 +120,13 @@ def read_line_offsets(
         rdds.append(rdd.map(lambda kv, p=path: (p, kv[0], kv[1])))
     rdd = sc.union(rdds) if rdds else sc.emptyRDD()
     return spark.createDataFrame(rdd, "path string, offset long, line string")
+
+
+def recompress(
+    spark: SparkSession, src: str | list[str], dst: str, codec: str = "gzip", mode: str = "error"
+) -> None:
+    """Re-encode a text dataset with another codec, in parallel: every line
+    is kept, file names and bytes are not. Input codecs are chosen by file
+    extension; ``codec`` is 'gzip', 'bzip2', 'deflate' or 'none' (plain)."""
+    lines = spark.read.text(src)
+    write_lines(lines, dst, "value", mode=mode, compression=None if codec == "none" else codec)

@@ -179,3 +179,16 @@ def test_archive_scan_and_inventory(spark):
         "/": (True, 0, None),
         "/d": (True, 0, None),
     }
+
+
+def test_recompress_keeps_every_line(spark):
+    from kvbatch.sources.text import recompress, write_lines
+
+    src = fresh_dir(spark, "t-plain")
+    rows = [("a",), ("",), ("b\tc",), ("a",)]
+    write_lines(spark.createDataFrame(rows, "value string"), src, "value")
+    packed, plain = fresh_dir(spark, "t-gz"), fresh_dir(spark, "t-none")
+    recompress(spark, src, packed, "gzip")
+    recompress(spark, packed, plain, "none")
+    assert any(name.endswith(".gz") for name in os.listdir(packed.replace("file:", "")))
+    assert sorted(r.value for r in read_lines(spark, plain).collect()) == ["", "a", "a", "b\tc"]
