@@ -54,3 +54,14 @@ def test_rerun_with_an_output_folder_replaces_without_deleting(spark, small):
     second = current_version(spark, out)
     assert first != second
     assert spark.read.text(first).count() == spark.read.text(second).count() > 0
+
+
+def test_route_outputs_fail_if_the_output_exists(spark, small):
+    from pyspark.errors import AnalysisException
+
+    from kvbatch.plans import routes
+
+    out = fresh_dir(spark, "t-routes-once")
+    routes.route_outputs(spark, small, out_dir=out)
+    with pytest.raises(AnalysisException):
+        routes.route_outputs(spark, small, out_dir=out)
