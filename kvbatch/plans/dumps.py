@@ -347,9 +347,10 @@ def partial_sort_lookup(
     """Re-key dump lines as integers (bad keys quarantined), write ``parts``
     hash-placed key-sorted parts, then return every record for each probe.
 
-    The probes join the table on (part, key), so each probe is matched only
-    within its key's part; inside a part the rows are stored in key order,
-    and Parquet row-group statistics skip ranges no probe falls in.
+    Only the parts some probe can reach are read: the distinct probe parts
+    (at most ``parts`` values) become a partition filter on the table's
+    folders. The probes then join the table on (part, key), so each probe is
+    matched only within its key's part.
     """
     out = output_folder(spark, out_dir, "partial_sort_lookup")
     kv = kv_records(spark, base_dir)
@@ -368,6 +369,8 @@ def partial_sort_lookup(
         .filter(F.col("pkey").isNotNull())
         .withColumn("ppart", hash_part("pkey", parts))
     )
+    reached = [r.ppart for r in probes.select("ppart").distinct().collect()]
+    table = table.filter(F.col("part").isin(reached))
     hits = table.join(
         probes, (table["part"] == probes["ppart"]) & (table["key"] == probes["pkey"])
     )

@@ -38,3 +38,19 @@ def test_hot_key_lookup_reads_one_part(spark, small):
     plan = plan_text(dumps.hot_key_lookup(spark, small))
     assert "PartitionFilters: [isnotnull(part" in plan and "= 0)]" in plan
     assert "PushedFilters: [IsNotNull(key), EqualTo(key,0)]" in plan
+
+
+def test_probe_lookup_reads_only_reached_parts(spark, tmp_path):
+    from kvbatch.plans import dumps
+
+    base = str(tmp_path / "tables")
+    # Made-up dump lines and probes for the test: every probe key is in part 1.
+    lines = [("/d/a.tsv", i * 10, f"{k}\tv{k}") for i, k in enumerate(range(-4, 8))]
+    spark.createDataFrame(lines, "path string, offset long, line string").write.parquet(f"{base}/kv_lines.parquet")
+    spark.createDataFrame([(1, "7"), (2, "-1"), (3, "x")], "probe_id long, probe string").write.parquet(
+        f"{base}/key_probes.parquet"
+    )
+    hits = dumps.partial_sort_lookup(spark, base)
+    assert sorted((r.probe_id, r.key, r.part) for r in hits.collect()) == [(1, 7, 1), (2, -1, 1)]
+    filters = [line for line in plan_text(hits).splitlines() if "PartitionFilters" in line]
+    assert filters and all(" = 1)" in line for line in filters)
