@@ -8,8 +8,8 @@ Pieces repeat: remembering their ids saves most of the tokenizer's work.
 from __future__ import annotations
 
 import re
+from array import array
 
-import numpy as np
 from tokenizers import Tokenizer
 
 # Unicode white space, and ASCII characters that are neither letters, digits
@@ -34,27 +34,27 @@ class PieceIds(dict):
         self.tokenizer = Tokenizer.from_file(path)
         # Their strings in a text are ordinary text, not control ids.
         self.tokenizer.encode_special_tokens = True
-        self.mark = self._encode("!")
+        self.merge = self.tokenizer.model.tokenize
+        letters = [chr(c) for c in range(0x180) if WORD.fullmatch(chr(c))]
+        self.spelling = {ord(c): self._spell(c) for c in [" ", *letters]}
 
-    def _encode(self, text: str) -> np.ndarray:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
+    def _spell(self, letter: str) -> str:
+        """A character as the merge rules see it."""
+        normalizer = self.tokenizer.normalizer
+        plain = normalizer.normalize_str(letter) if normalizer else letter
+        return "".join(part for part, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(plain))
 
-    def learn(self, pieces: set[str]) -> None:
-        """Encode the pieces not yet known. Words are encoded together, with
-        a mark after each that no word's own ids hold."""
-        words, rest = [], []
-        for piece in pieces.difference(self):
-            (words if len(self.mark) == 1 and WORD.fullmatch(piece) else rest).append(piece)
-        for start in range(0, len(words), 2_000):
-            some = words[start : start + 2_000]
-            ids = self._encode("!".join(some) + "!")
-            ends = np.flatnonzero(ids == self.mark[0])
-            coded, first = ids.tobytes(), 0
-            for word, end in zip(some, (ends * 4).tolist(), strict=True):
-                self[word] = coded[first:end]
-                first = end + 4
-        for piece in rest:
-            self[piece] = self._encode(piece).tobytes()
+    def __missing__(self, piece: str) -> bytes:
+        """Encode a new piece. A word is always one unit to the merge rules,
+        so they are applied to it without the steps before."""
+        if WORD.fullmatch(piece):
+            ids = [token.id for token in self.merge(piece.translate(self.spelling))]
+        else:
+            ids = self.tokenizer.encode(piece, add_special_tokens=False).ids
+        coded = array("I", ids).tobytes()
+        if len(piece) <= 64:
+            self[piece] = coded
+        return coded
 
 
 _LOADED: dict[str, PieceIds] = {}
@@ -67,12 +67,10 @@ def encode_texts(path: str, texts: list[str | None], end_id: int, most: int = 1_
     known = _LOADED.get(path)
     if known is None:
         known = _LOADED[path] = PieceIds(path)
-    end = np.array([end_id], "<u4").tobytes()
+    end = array("I", [end_id]).tobytes()
     out = []
-    for start in range(0, len(texts), 500):
-        cut = [PIECES.findall(t) if t else [] for t in texts[start : start + 500]]
+    for text in texts:
         if len(known) > most:
             known.clear()
-        known.learn(set().union(*cut))
-        out.extend(b"".join(map(known.__getitem__, pieces)) + end for pieces in cut)
+        out.append(b"".join(map(known.__getitem__, PIECES.findall(text))) + end if text else end)
     return out
