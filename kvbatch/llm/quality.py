@@ -18,6 +18,7 @@ import math
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from kvbatch.llm.text_stats import COUNTS, text_counts
 from kvbatch.sources.tables import read_table
@@ -34,7 +35,7 @@ MOST_BROADCAST = 200_000
 MIN_WORDS = 20
 
 
-@F.arrow_udf(f"struct<{', '.join(f'{c}: bigint' for c in COUNTS)}>")
+@F.arrow_udf(StructType([StructField(c, LongType()) for c in COUNTS]))
 def _counts(text: pa.Array) -> pa.Array:
     columns = zip(*map(text_counts, text.to_pylist()), strict=True)
     return pa.StructArray.from_arrays([pa.array(c, pa.int64()) for c in columns], list(COUNTS))

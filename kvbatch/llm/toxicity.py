@@ -16,7 +16,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kvbatch.llm.arrow import map_batches
@@ -127,9 +127,11 @@ def train_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel | None:
     of their ids. None if either class has no document."""
     ensure_checkpoint_dir(docs.sparkSession)
     known = labels.filter(F.col("toxic").isin(0, 1) & F.col("doc_id").isNotNull() & ~is_held_out(F.col("doc_id")))
-    nth = F.row_number().over(Window.partitionBy("toxic").orderBy(F.xxhash64("doc_id"), "doc_id"))
-    chosen = known.select(F.col("doc_id").alias("_id"), F.col("toxic").cast("int").alias("toxic"), nth.alias("n"))
-    chosen = chosen.filter(F.col("n") <= MOST_DOCS)  # a bounded table
+    by_hash = known.select(F.col("doc_id").alias("_id"), F.col("toxic").cast("int").alias("toxic")).orderBy(
+        F.xxhash64("_id"), "_id"
+    )
+    # At most MOST_DOCS rows of each class: a bounded table.
+    chosen = by_hash.filter("toxic = 0").limit(MOST_DOCS).unionByName(by_hash.filter("toxic = 1").limit(MOST_DOCS))
     sample = (
         docs.select("doc_id", "text")
         .join(F.broadcast(chosen), F.col("doc_id") == F.col("_id"))
