@@ -10,12 +10,19 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 
+def slices(data: pa.RecordBatch | pa.Array, most: float = 16e6) -> Iterator:
+    """Parts of at most about ``most`` bytes, more only where one row is
+    larger: long texts make large batches."""
+    rows = len(data) if isinstance(data, pa.Array) else data.num_rows
+    step = max(1, int(rows * most / max(data.nbytes, 1)))
+    for start in range(0, rows, step):
+        yield data.slice(start, step)
+
+
 def _apply(fn: Callable[[pa.RecordBatch], dict], batches: Iterator[pa.RecordBatch]):
     for batch in batches:
-        # Long texts make large batches: work in slices of bounded size.
-        step = max(1, int(batch.num_rows * 16e6 / max(batch.nbytes, 1)))
-        for start in range(0, batch.num_rows, step):
-            yield pa.RecordBatch.from_pydict(fn(batch.slice(start, step)))
+        for part in slices(batch):
+            yield pa.RecordBatch.from_pydict(fn(part))
 
 
 def map_batches(df: DataFrame, fn: Callable[[pa.RecordBatch], dict], schema: str) -> DataFrame:

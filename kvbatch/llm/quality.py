@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from kvbatch.llm.arrow import slices
 from kvbatch.llm.text_stats import COUNTS, text_counts
 from kvbatch.sources.tables import read_table
 from kvbatch.sources.workspace import ensure_checkpoint_dir
@@ -36,11 +37,16 @@ MIN_WORDS = 20
 
 
 @F.arrow_udf(StructType([StructField(c, LongType()) for c in COUNTS]))
-def _counts(text: pa.Array) -> pa.Array:
-    columns = zip(*map(text_counts, text.to_pylist()), strict=True)
+def _text_counts(text: pa.Array) -> pa.Array:
+    counts = [text_counts(t) for part in slices(text) for t in part.to_pylist()]
+    columns = zip(*counts, strict=True) if counts else [[] for _ in COUNTS]
     return pa.StructArray.from_arrays([pa.array(c, pa.int64()) for c in columns], list(COUNTS))
 
 
+# Said to vary, so that Spark counts each text once, not once per use.
+_counts = _text_counts.asNondeterministic()
+
+
 def _measures(counts: Column) -> dict[str, Column]:
     return {
         "marks": counts["n_marks"] / F.greatest(counts["word_chars"], F.lit(1)),

@@ -35,6 +35,9 @@ FORMAT = {
     "compression": "zstd",
 }
 
+#: Text pieces whose ids a worker remembers, about 200 bytes each.
+KNOWN_PIECES = 1_200_000
+
 
 def write_token_files(
     docs: DataFrame,
@@ -61,7 +64,7 @@ def write_token_files(
         for batch in batches:
             for at in range(0, batch.num_rows, 1000):
                 some = batch.slice(at, 1000)
-                coded = encode_texts(tokenizer, some["text"].to_pylist(), end_id)
+                coded = encode_texts(tokenizer, some["text"].to_pylist(), end_id, KNOWN_PIECES)
                 lengths = np.fromiter(map(len, coded), np.int64, len(coded)) // 4
                 ends = start + np.cumsum(lengths)
                 yield pa.RecordBatch.from_pydict(

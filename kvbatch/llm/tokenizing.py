@@ -60,7 +60,7 @@ class PieceIds(dict):
 _LOADED: dict[str, PieceIds] = {}
 
 
-def encode_texts(path: str, texts: list[str | None], end_id: int, most: int = 1_200_000) -> list[bytes]:
+def encode_texts(path: str, texts: list[str | None], end_id: int, most: int = 500_000) -> list[bytes]:
     """Ids of each text (null: empty) followed by ``end_id``, as little-endian
     32-bit integers. Each worker process keeps one tokenizer and the ids of
     ``most`` pieces between calls; beyond that it starts afresh."""

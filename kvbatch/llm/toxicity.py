@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kvbatch.llm.arrow import map_batches
+from kvbatch.llm.arrow import map_batches, slices
 from kvbatch.llm.crf import Chain, marginals, scores, train
 from kvbatch.sources.tables import read_table
 from kvbatch.sources.workspace import ensure_checkpoint_dir
@@ -169,14 +169,18 @@ class _WordScores(dict):
     def __missing__(self, word: str) -> float:
         known = self.model.weights
         score = self.model.bias + sum(known.get(f, 0.0) for f in word_features(word))
-        if len(self) < 1_000_000:
+        if len(self) < 200_000:
             self[word] = score
         return score
 
+    def __reduce__(self):
+        return _WordScores, (self.model,)
 
-def _word_chances(texts: list[str | None], model: ToxicityModel) -> tuple[np.ndarray, np.ndarray]:
+
+def _word_chances(
+    texts: list[str | None], model: ToxicityModel, known: dict[str, float]
+) -> tuple[np.ndarray, np.ndarray]:
     """Chance of each word of all texts, and the number of words of each."""
-    known = _WordScores(model)
     emit, lengths = [], np.zeros(len(texts), np.int64)
     for i, text in enumerate(texts):
         words = WORD.findall(text.lower()) if text else []
@@ -199,7 +203,7 @@ def _summary(chances: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.n
 
 
 def _evidence(batch: pa.RecordBatch, model: ToxicityModel) -> dict:
-    strongest, amount = _summary(*_word_chances(batch["text"].to_pylist(), model))
+    strongest, amount = _summary(*_word_chances(batch["text"].to_pylist(), model, _WordScores(model)))
     return {"toxic": batch["toxic"], "strongest": pa.array(strongest), "amount": pa.array(amount)}
 
 
@@ -230,10 +234,11 @@ def toxicity(text: str | Column, model: ToxicityModel | None) -> Column:
     if model is None:
         return F.struct(F.lit(0.0).alias("score"), F.array().cast("array<struct<start: int, end: int>>").alias("spans"))
 
-    @F.arrow_udf(kind)
-    def judge(texts: pa.Array) -> pa.Array:
+    known = _WordScores(model)
+
+    def judge_some(texts: pa.Array) -> pa.Array:
         rows = texts.to_pylist()
-        chances, lengths = _word_chances(rows, model)
+        chances, lengths = _word_chances(rows, model, known)
         strongest, amount = _summary(chances, lengths)
         a, b, c = model.document
         score = 1 / (1 + np.exp(-np.clip(a * strongest + b * amount + c, -30, 30)))
@@ -244,6 +249,11 @@ def toxicity(text: str | Column, model: ToxicityModel | None) -> Column:
         ]
         return pa.StructArray.from_arrays([pa.array(score), pa.array(spans, SPANS)], ["score", "spans"])
 
+    @F.arrow_udf(kind)
+    def judge(texts: pa.Array) -> pa.Array:
+        empty = pa.array([], pa.struct([("score", pa.float64()), ("spans", SPANS)]))
+        return pa.concat_arrays([empty, *map(judge_some, slices(texts, 4e6))])
+
     return judge(text)
 
 
