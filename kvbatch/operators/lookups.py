@@ -73,10 +73,15 @@ def lookup_closest(
     # One numbered copy of the merged order feeds both the in-task scan and the
     # per-task first keys, so both agree on which task holds each key.
     merged = ranged_sorted(keys.unionByName(asks), [], ["_k", "_side"], partitions)
-    after = Window.partitionBy(PID).orderBy("_k", "_side").rowsBetween(0, Window.unboundedFollowing)
+    # Read backwards, the smallest key so far is a running value: one pass.
+    after = (
+        Window.partitionBy(PID)
+        .orderBy(F.desc("_k"), F.desc("_side"))
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
     merged = merged.withColumn("_next", F.min("_hit").over(after))
     firsts = merged.groupBy(PID).agg(F.min("_hit").alias("_first"))
-    later = Window.orderBy(PID).rowsBetween(1, Window.unboundedFollowing)
+    later = Window.orderBy(F.desc(PID)).rowsBetween(Window.unboundedPreceding, -1)
     carry = firsts.select(F.col(PID).alias("_cpid"), F.min("_first").over(later).alias("_carry"))
     answers = (
         merged.filter(F.col("_side") == 0)

@@ -55,18 +55,14 @@ def sample_split_points(
     probability: float = 0.1,
     max_rows: int = 50,
     seed: int = 42,
-    file_col: str | None = None,
-    max_files: int = 3,
 ) -> list:
     """Split points for a ``parts``-way total sort estimated from a key
-    sample: records sampled as :func:`sample_records` does (from at most
-    ``max_files`` files when ``file_col`` is given), at most ``max_rows``
-    keys brought to the driver, candidates merged so points strictly
-    increase."""
-    if file_col:
-        files = choose_files(df, file_col, max_files, seed)
-        df = df.join(F.broadcast(files), file_col, "left_semi")
-    sample = sample_records(df, id_cols, probability, max_rows, seed).select(key)
+    sample: every row of the table is drawn with ``probability``, copies
+    included, and the keys of at most ``max_rows`` of the drawn rows, those
+    with the smallest draws, come to the driver. Equal candidates are merged,
+    so points strictly increase."""
+    drawn = df.withColumn("_u", uniform(id_cols, seed)).filter(F.col("_u") < probability)
+    sample = drawn.orderBy("_u").limit(max_rows).select(key)
     return sampled_split_points([r[0] for r in sample.collect()], parts)
 
 

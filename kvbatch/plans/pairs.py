@@ -128,8 +128,8 @@ def sample_keys(
     )
 
 
-def _sampled_splits(df: DataFrame, id_cols, parts: int, seed: int, file_col: str | None) -> list:
-    return sample_split_points(df, "key", id_cols, parts, 0.1, 50, seed, file_col, 3)
+def _sampled_splits(df: DataFrame, id_cols, parts: int, seed: int) -> list:
+    return sample_split_points(df, "key", id_cols, parts, 0.1, 50, seed)
 
 
 def split_points_sampled(
@@ -137,7 +137,7 @@ def split_points_sampled(
 ) -> DataFrame:
     """Split points estimated from the sampled keys (at most ``parts - 1``,
     strictly increasing)."""
-    splits = _sampled_splits(pairs(spark, base_dir), ["file", "seq_no"], parts, seed, "file")
+    splits = _sampled_splits(pairs(spark, base_dir), ["file", "seq_no"], parts, seed)
     return spark.createDataFrame(
         [(i + 1, k) for i, k in enumerate(splits)], "idx int, key int"
     )
@@ -150,7 +150,7 @@ def total_sort_pairs(
     sample; parts written as ``key TAB value`` text."""
     out = output_folder(spark, out_dir, "total_sort_pairs")
     df = pairs(spark, base_dir)
-    splits = _sampled_splits(df, ["file", "seq_no"], parts, seed, "file")
+    splits = _sampled_splits(df, ["file", "seq_no"], parts, seed)
     ranked = _sorted_parts(df, splits, out)
     commit_output(spark, out_dir, out)
     return ranked.select("part", "pos", "file", "seq_no", "key", "value")
@@ -202,7 +202,7 @@ def generated_total_sort(
     )
     write_sequence_file(gen, f"{out}/input")
     back = read_sequence_file(spark, f"{out}/input")
-    splits = _sampled_splits(back, ["value"], parts, seed, None)
+    splits = _sampled_splits(back, ["value"], parts, seed)
     parted = back.withColumn("part", range_part("key", splits))
     ranked = with_positions(parted, ["key", "value"], ["part"], few_parts=True)
     write_lines(ranked, f"{out}/sorted", kv_line("key", "value"), partition_by=["part"])

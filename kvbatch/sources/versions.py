@@ -20,7 +20,9 @@ COMMITS = "_commits"
 def _commits(spark: SparkSession, root: str):
     try:
         return spark.read.schema("seq long, path string").json(f"{root}/{COMMITS}")
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
 
 
