@@ -19,8 +19,9 @@ def exact_split_points(
 
     That key sits at sorted position ceil(i * n / parts). Only the key column is
     range-partitioned; per-task counts (one row per task) locate each target
-    position, and the matching rows are picked by task id and index. Equal
-    split points are kept.
+    position, and the matching rows are picked by task id and index. A task
+    lists only the splits that fall inside it, so there are ``parts - 1``
+    candidates in all. Equal split points are kept.
     """
     keys = df.select(F.col(key).alias("_k"))
     ranged = ranged_sorted(keys, [], ["_k"], partitions)
@@ -29,11 +30,11 @@ def exact_split_points(
     counts = counts.withColumn("_start", F.coalesce(F.sum("_c").over(w_before), F.lit(0)))
     counts = counts.withColumn("_total", F.sum("_c").over(Window.partitionBy()))
     targets = (
-        counts.withColumn("_i", F.explode(F.sequence(F.lit(1), F.lit(parts - 1))))
-        .withColumn(
-            "_r", F.expr(f"(_i * _total + {parts} - 1) div {parts}")
-        )
-        .filter((F.col("_r") > F.col("_start")) & (F.col("_r") <= F.col("_start") + F.col("_c")))
+        counts.withColumn("_from", F.expr(f"_start * {parts} div _total + 1"))
+        .withColumn("_to", F.expr(f"least((_start + _c) * {parts} div _total, {parts - 1})"))
+        .filter("_from <= _to")
+        .withColumn("_i", F.explode(F.sequence("_from", "_to")))
+        .withColumn("_r", F.expr(f"(_i * _total + {parts} - 1) div {parts}"))
         .select(
             F.col(PID).alias("_t_pid"),
             (F.col("_r") - F.col("_start") - 1).alias("_t_idx"),

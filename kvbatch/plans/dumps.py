@@ -174,7 +174,7 @@ def int_key_quarantine(
     """Lines whose key is not a strict 32-bit integer, with the reason.
 
     The valid records and the quarantined lines are written side by side
-    (``records/`` and ``quarantine/``) from one scan of the input; the
+    (``records/`` and ``quarantine/``), each by a scan of its own; the
     quarantine is returned as read back.
     """
     out = output_folder(spark, out_dir, "int_key_quarantine")
@@ -246,7 +246,7 @@ def total_sort_text_keys(
 
     Positions are computed over many tasks (the hot key is spread by its
     value, path and offset), so no part is sorted by a single task. The parts
-    are written as ``key TAB value`` text, one folder per part.
+    are written in order as ``key TAB value`` text into one folder.
     """
     out = output_folder(spark, out_dir, "total_sort_text_keys")
     df = kv_records(spark, base_dir)

@@ -93,14 +93,23 @@ def offset_keyed_lines(files: DataFrame, keep=("path",)) -> DataFrame:
     return recs.select(*keep, bracket("offset").alias("key"), F.col("line").alias("value"))
 
 
+def regrouped(df: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Rows in ascending byte order of key over all tasks, in task order.
+
+    Ranges are cut by all columns after the key as well. Every file has a line
+    at offset 0, so that key grows with the number of files; it then lies in
+    several successive tasks rather than in one.
+    """
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    order = ["key", *[c for c in df.columns if c != "key"]]
+    return df.repartitionByRange(n, *order).sortWithinPartitions(*order)
+
+
 def write_regrouped(
     df: DataFrame, out: str, mode: str = "error", partitions: int | None = None
 ) -> None:
-    """Write ``key TAB value`` text grouped by key in ascending byte order:
-    range-partitioned on the key, sorted inside each file."""
-    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ordered = df.repartitionByRange(n, "key").sortWithinPartitions("key", "value")
-    write_kv_text(ordered, out, mode=mode)
+    """Write ``key TAB value`` text grouped by key in ascending byte order."""
+    write_kv_text(regrouped(df, partitions), out, mode=mode)
 
 
 def regroup_files(

@@ -1,10 +1,16 @@
-"""Split points are sampled from the whole table."""
+"""Split points, closest lookups, regrouping and declared pair types."""
 
 from __future__ import annotations
 
+import pytest
+from pyspark.sql import functions as F
 
 from kvbatch.operators.lookups import lookup_closest
 from kvbatch.operators.sampling import sample_split_points
+from kvbatch.operators.splits import exact_split_points
+from kvbatch.plans.landing import regrouped
+from kvbatch.sources.sequence import SEQUENCE_OUTPUT, read_sequence_file, write_sequence_file
+from kvbatch.sources.workspace import fresh_dir
 
 
 def test_every_file_is_sampled(spark):
@@ -22,3 +28,36 @@ def test_closest_lookup_uses_running_frames(spark):
     found = lookup_closest(table, probes)
     assert "unboundedfollowing" not in found._jdf.queryExecution().toString().lower()
     assert {r.probe: r.matched_key for r in found.collect()} == {"a": "b", "b": "b", "c": "d", "e": None}
+
+
+def test_exact_splits_list_one_candidate_each(spark):
+    df = spark.createDataFrame([(i * i % 101,) for i in range(1000)], "key int")
+    keys = sorted(r.key for r in df.collect())
+    for parts in (2, 7, 999, 1500):
+        got = [(r.idx, r.key) for r in exact_split_points(df, "key", parts, partitions=5).orderBy("idx").collect()]
+        assert got == [(i, keys[-(-i * 1000 // parts) - 1]) for i in range(1, parts)]
+
+
+def test_common_key_is_spread_in_order(spark):
+    rows = [("a/%03d" % i, "[0]" if i % 3 == 0 else f"[{i}]", "v") for i in range(600)]
+    df = spark.createDataFrame(rows, "path string, key string, value string")
+    tasks = regrouped(df, partitions=8).select(F.spark_partition_id().alias("task"), "key").collect()
+    assert [r.key for r in tasks] == sorted(r[1] for r in rows)
+    assert len({r.task for r in tasks if r.key == "[0]"}) > 1
+
+
+def test_declared_types_come_from_the_file(spark):
+    out = fresh_dir(spark, "t-long-keys")
+    longs = spark.sparkContext.parallelize([(1 << 40, "a")], 1)
+    longs.saveAsNewAPIHadoopFile(
+        f"{out}/data",
+        SEQUENCE_OUTPUT,
+        keyClass="org.apache.hadoop.io.LongWritable",
+        valueClass="org.apache.hadoop.io.Text",
+    )
+    with pytest.raises(TypeError, match="LongWritable"):
+        read_sequence_file(spark, out)
+    empty = fresh_dir(spark, "t-no-pairs")
+    write_sequence_file(spark.createDataFrame([], "key string, value string").repartition(1), empty, key_type="string")
+    with pytest.raises(TypeError, match="Text"):
+        read_sequence_file(spark, empty)
