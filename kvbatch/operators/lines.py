@@ -19,8 +19,8 @@ of that string ends a record instead, and LF and CR are ordinary characters.
 Spark has no built-in that splits binary content and reports byte
 positions, so this step runs as an Arrow-batched Python function
 (``mapInArrow``) over each task's files; decompression uses the standard
-gzip and bz2 codecs, chosen by file extension. Output batches are cut every
-``batch_rows`` records so memory stays bounded however large a file is.
+gzip and bz2 codecs, chosen by file extension. A task holds one decompressed
+file at a time; output batches are cut by records and by bytes.
 """
 
 from __future__ import annotations
@@ -48,6 +48,7 @@ def split_records(
     delimiter: str | None = None,
     decompress: bool = True,
     batch_rows: int = 65536,
+    batch_bytes: int = 64 * 1024 * 1024,
 ) -> DataFrame:
     """One row per record of each file: ``keep`` columns plus the record
     fields above. With ``decompress``, files whose ``name`` ends in '.gz' or
@@ -92,6 +93,8 @@ def split_records(
             kept = batch.select(keep) if keep else None
             cols = {"idx": [], "offset": [], "line": [], "length": [], "term": [], "line_no": []}
 
+            held = 0
+
             def flush():
                 idx = pa.array(cols["idx"], pa.int64())
                 arrays = [kept.column(i).take(idx) for i in range(len(keep))] if keep else []
@@ -123,8 +126,10 @@ def split_records(
                     cols["length"].append(len(raw) + term)
                     cols["term"].append(term)
                     cols["line_no"].append(no)
-                    if len(cols["idx"]) >= batch_rows:
+                    held += len(raw)
+                    if len(cols["idx"]) >= batch_rows or held >= batch_bytes:
                         yield flush()
+                        held = 0
             if cols["idx"]:
                 yield flush()
 
