@@ -7,12 +7,15 @@ import html
 import re
 from typing import NamedTuple
 
-# Elements whose content is not text of the page.
-HIDDEN = "script|style|template|noscript|iframe|object|svg|math|canvas|textarea|select|title"
+# Elements whose content is not text of the page, as is that of svg.
+HIDDEN = "script|style|template|noscript|iframe|object|canvas|textarea|select|title"
+ATTRIBUTES = r"""(?:[^>"']|"[^"]*+"|'[^']*+')*+"""
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    rf"|<({HIDDEN})\b[^>]*+>.*?(?:</\1\s*+>|\Z)"
-    r"|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>\"']|\"[^\"]*+\"|'[^']*+')*+)>"
+    rf"|<({HIDDEN})(?=[\s/>])[^>]*+>.*?(?:</\1\s*+>|\Z)"
+    # Only svg can close itself; then it has no content.
+    rf"|<svg(?=[\s/>]){ATTRIBUTES}(?<!/)>.*?(?:</svg\s*+>|\Z)"
+    rf"|<(/?)([a-zA-Z][^\s/>]*+)({ATTRIBUTES})>"
     r"|<[!?/a-zA-Z][^>]*+(?:>|\Z)",
     re.S | re.I,
 )

@@ -108,6 +108,12 @@ def test_page_text_on_held_out_pages():
         ("<p>", ""),
         ("<article><h1>A &amp; B</h1><p>one\n two<p>three<br>four</article><footer>&copy; x</footer>", "A & B\n\none two\n\nthree four"),
         ("<nav><a href='/'>Home</a></nav><main><p>Text.</p></main><script>var t='</p>'</script>", "Text."),
+        ("<main><p>Before <svg class='icon' data-x='a>b'/>after.</p><p>The end.</p></main>", "Before after.\n\nThe end."),
+        ("<main><p>Before <svg><title/><text>label</text></svg>after.</p><p>The end.</p></main>", "Before after.\n\nThe end."),
+        ("<main><p>So <math><mi>x</mi><mo>=</mo><mn>2</mn></math> holds.</p><p>The end.</p></main>", "So x=2 holds.\n\nThe end."),
+        ("<main><p>Before <math/>after.</p><p>The end.</p></main>", "Before after.\n\nThe end."),
+        ("<main><p>An <svg-icon>old</svg-icon> tale.</p><p>The end.</p></main>", "An old tale.\n\nThe end."),
+        ("<main><title-bar>A tale.</title-bar><p>The end.</p></main>", "A tale.\n\nThe end."),
     ],
 )
 def test_page_text(spark, page, text):
