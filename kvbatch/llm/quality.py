@@ -29,8 +29,12 @@ from kvbatch.sources.workspace import ensure_checkpoint_dir
 #: group's upper quartile.
 MEASURES = {"marks": 0.04, "echoes": 0.15}
 BUCKET = math.log(1.02)
-#: Groups with fewer documents use the sketch of their language, or of all.
-LEAST_DOCS = 200
+#: Bucket of values that have none.
+NEAR_ZERO = -10_000
+#: So many typical documents of its language count in with each group's own, and
+#: as many of the whole table with each language's. They decide where a group has
+#: hardly any documents, and fade as it grows.
+TYPICAL = 5
 #: Thresholds are broadcast up to this many groups; beyond it Spark joins.
 MOST_BROADCAST = 200_000
 MIN_WORDS = 20
@@ -83,53 +87,51 @@ def quality_sketch(docs: DataFrame, text_col="text", lang_col="lang", source_col
     )
 
 
+def _quantiles(sketch: DataFrame, group: list[str], shares: list[float]) -> DataFrame:
+    """One row per group and measure; ``at`` has the bucket that each share of
+    the group's documents reaches."""
+    own = Window.partitionBy(*group, "measure")
+    merged = sketch.groupBy(*group, "measure", "bucket").agg(F.sum("docs").alias("docs"))
+    return (
+        merged.withColumn("below", F.sum("docs").over(own.orderBy("bucket")))
+        .withColumn("n", F.sum("docs").over(own))
+        .groupBy(*group, "measure")
+        .agg(F.array(*[F.min(F.when(F.col("below") >= x * F.col("n"), F.col("bucket"))) for x in shares]).alias("at"))
+    )
+
+
+def _add_typical(sketch: DataFrame, group: list[str], wider: DataFrame, shared: list[str]) -> DataFrame:
+    """``sketch`` with TYPICAL more documents in each group, spread evenly over
+    those of the wider group that has the same ``shared`` columns."""
+    typical = _quantiles(wider, shared, [(i + 0.5) / TYPICAL for i in range(TYPICAL)])
+    same = F.lit(True)
+    for name in shared:
+        typical = typical.withColumnRenamed(name, f"_{name}")
+        same = same & F.col(name).eqNullSafe(F.col(f"_{name}"))
+    added = sketch.select(*group).distinct().join(F.broadcast(typical), same)
+    columns = [*group, "measure", "bucket", "docs"]
+    return sketch.select(*columns).unionByName(
+        added.select(*group, "measure", F.explode("at").alias("bucket"), F.lit(1).alias("docs"))
+    )
+
+
 def thresholds(sketch: DataFrame) -> DataFrame:
     """One row per (lang, source) with the limit of each measure: the upper
     quartile plus three times the distance between the quartiles, and at least
-    the measure's least distance above the upper quartile."""
-    def group(level: int, lang: Column, source: Column) -> Column:
-        return F.struct(
-            F.lit(level).alias("level"),
-            lang.cast("string").alias("l"),
-            source.cast("string").alias("s"),
-        )
-
-    lang, source, none = F.col("lang"), F.col("source"), F.lit(None)
-    levels = F.array(group(0, lang, source), group(1, lang, none), group(2, none, none))
-    merged = (
-        sketch.select("measure", "bucket", "docs", F.explode(levels).alias("g"))
-        .groupBy("g", "measure", "bucket")
-        .agg(F.sum("docs").alias("docs"))
-    )
-    own_rows = Window.partitionBy("g", "measure")
-    below = F.sum("docs").over(own_rows.orderBy(F.col("bucket").asc_nulls_first()))
-    value = F.when(F.col("bucket").isNull(), 0.0).otherwise(F.exp(F.col("bucket") * BUCKET))
-    quartiles = (
-        merged.select("g", "measure", value.alias("v"), below.alias("below"), F.sum("docs").over(own_rows).alias("n"))
-        .groupBy("g", "measure")
-        .agg(
-            F.max("n").alias("n"),
-            F.min(F.when(F.col("below") >= F.col("n") * 0.25, F.col("v"))).alias("low"),
-            F.min(F.when(F.col("below") >= F.col("n") * 0.75, F.col("v"))).alias("high"),
-        )
-    )
+    the measure's least distance above the upper quartile.
+
+    The sketch is read several times, so it should be stored.
+    """
+    sketch = sketch.withColumn("bucket", F.coalesce("bucket", F.lit(NEAR_ZERO)))
+    by_lang = sketch.groupBy("lang", "measure", "bucket").agg(F.sum("docs").alias("docs"))
+    by_lang = _add_typical(by_lang, ["lang"], by_lang, [])
+    group = ["lang", "source"]
+    quartiles = _quantiles(_add_typical(sketch, group, by_lang, ["lang"]), group, [0.25, 0.75])
+    low, high = (F.exp(F.col("at")[i] * BUCKET) for i in range(2))
     least = F.create_map(*[F.lit(x) for pair in MEASURES.items() for x in pair])
-    limit = F.col("high") + F.greatest(3 * (F.col("high") - F.col("low")), least[F.col("measure")])
-    limits = (
-        quartiles.groupBy("g")
-        .agg(
-            F.max("n").alias("n"),
-            *[F.max(F.when(F.col("measure") == m, limit)).alias(m) for m in MEASURES],
-        )
-        .select("g.*", F.struct((F.col("n") >= LEAST_DOCS).alias("enough"), *MEASURES).alias("own"))
-    )
-    by_lang = limits.filter("level = 1").select(F.col("l").alias("l1"), F.col("own").alias("lang_own"))
-    overall = limits.filter("level = 2").select(F.col("own").alias("all_own"))
-    own = limits.filter("level = 0").join(by_lang, F.col("l").eqNullSafe(F.col("l1")))
-    chosen = F.when(F.col("own.enough"), F.col("own")).when(F.col("lang_own.enough"), F.col("lang_own"))
-    # `overall` is one row.
-    return own.join(F.broadcast(overall), F.lit(True)).select(
-        F.col("l").alias("_lang"), F.col("s").alias("_source"), F.coalesce(chosen, "all_own").alias("_limits")
+    limit = high + F.greatest(3 * (high - low), least[F.col("measure")])
+    return quartiles.groupBy(F.col("lang").alias("_lang"), F.col("source").alias("_source")).agg(
+        F.struct(*[F.max(F.when(F.col("measure") == m, limit)).alias(m) for m in MEASURES]).alias("_limits")
     )
 
 
@@ -145,7 +147,7 @@ def judge_quality(docs: DataFrame, text_col="text", lang_col="lang", source_col=
     replaced.
     """
     ensure_checkpoint_dir(docs.sparkSession)
-    limits = thresholds(quality_sketch(docs, text_col, lang_col, source_col)).checkpoint()
+    limits = thresholds(quality_sketch(docs, text_col, lang_col, source_col).checkpoint()).checkpoint()
     groups = limits.count()
     if groups <= MOST_BROADCAST:
         limits = F.broadcast(limits)

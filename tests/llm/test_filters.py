@@ -48,6 +48,17 @@ def test_limits_follow_the_source(spark):
     assert dropped == {2000}  # marks are usual in code, not in news
 
 
+@pytest.mark.parametrize("size", [12, 150])
+def test_small_source_of_unusual_texts(spark, size):
+    draw = random.Random(3)
+    rows = [(i, prose(draw), "en", "news") for i in range(600)]
+    rows += [(1000 + i, prose(draw).replace(" ", " {} "), "en", "code") for i in range(size)]
+    rows += [(2000, prose(draw).replace(" ", " {} "), "en", "news")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    dropped = {r.doc_id for r in quality.judge_quality(docs).filter("not quality.kept").collect()}
+    assert dropped == {2000}
+
+
 def test_sketches_merge_to_the_sketch_of_all(odd_docs):
     def total(sketch):
         keys = ("lang", "source", "measure", "bucket")
