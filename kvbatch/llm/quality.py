@@ -26,7 +26,7 @@ from kvbatch.sources.tables import read_table
 from kvbatch.sources.workspace import ensure_checkpoint_dir
 
 #: Measures with an upper limit, and the least distance of that limit from the
-#: group's upper quartile.
+#: group's median.
 MEASURES = {"marks": 0.04, "echoes": 0.15}
 BUCKET = math.log(1.02)
 #: Bucket of values that have none.
@@ -116,9 +116,11 @@ def _add_typical(sketch: DataFrame, group: list[str], wider: DataFrame, shared:
 
 
 def thresholds(sketch: DataFrame) -> DataFrame:
-    """One row per (lang, source) with the limit of each measure: the upper
-    quartile plus three times the distance between the quartiles, and at least
-    the measure's least distance above the upper quartile.
+    """One row per (lang, source) with the limit of each measure: the median
+    plus seven times its distance from the lower quartile, and at least the
+    measure's least distance above the median. Where values lie evenly around
+    the median, that is three times the distance between the quartiles above
+    the upper one. The upper half has no say, as it may be junk.
 
     The sketch is read several times, so it should be stored.
     """
@@ -126,10 +128,10 @@ def thresholds(sketch: DataFrame) -> DataFrame:
     by_lang = sketch.groupBy("lang", "measure", "bucket").agg(F.sum("docs").alias("docs"))
     by_lang = _add_typical(by_lang, ["lang"], by_lang, [])
     group = ["lang", "source"]
-    quartiles = _quantiles(_add_typical(sketch, group, by_lang, ["lang"]), group, [0.25, 0.75])
-    low, high = (F.exp(F.col("at")[i] * BUCKET) for i in range(2))
+    quartiles = _quantiles(_add_typical(sketch, group, by_lang, ["lang"]), group, [0.25, 0.5])
+    low, middle = (F.exp(F.col("at")[i] * BUCKET) for i in range(2))
     least = F.create_map(*[F.lit(x) for pair in MEASURES.items() for x in pair])
-    limit = high + F.greatest(3 * (high - low), least[F.col("measure")])
+    limit = middle + F.greatest(7 * (middle - low), least[F.col("measure")])
     return quartiles.groupBy(F.col("lang").alias("_lang"), F.col("source").alias("_source")).agg(
         F.struct(*[F.max(F.when(F.col("measure") == m, limit)).alias(m) for m in MEASURES]).alias("_limits")
     )

@@ -59,6 +59,17 @@ def test_small_source_of_unusual_texts(spark, size):
     assert dropped == {2000}
 
 
+def test_source_with_much_junk(spark):
+    """The junk is made up."""
+    draw = random.Random(5)
+    rows = [(i, prose(draw).replace(" ", " #$ " if i % 10 < 3 else " "), "en", "forum") for i in range(400)]
+    # One text alone in its source, or in its language, sets no custom either.
+    rows += [(1003, rows[0][1], "en", "blog"), (2003, rows[0][1], "fr", "blog")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    dropped = {r.doc_id for r in quality.judge_quality(docs).filter("not quality.kept").collect()}
+    assert dropped == {i for i in range(400) if i % 10 < 3} | {1003, 2003}
+
+
 def test_sketches_merge_to_the_sketch_of_all(odd_docs):
     def total(sketch):
         keys = ("lang", "source", "measure", "bucket")
