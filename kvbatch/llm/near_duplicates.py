@@ -4,7 +4,7 @@ A document's fingerprint sums up the hashes of its word shingles; documents
 that share most of their text have fingerprints that differ in few bits. To
 find them without comparing all pairs, fingerprints meet at anchor points (see
 ``covering``). A fingerprint that meets no other has no near copy. The others
-are compared per anchor through the points of the anchor's cell: two
+are grouped, whatever their anchors, by the points around them: two
 fingerprints are within the distance exactly when they surround a common
 point. A point has at most 65 fingerprints around it at distance 2, so
 thousands of near copies make no large group and no list of all pairs.
