@@ -1,15 +1,16 @@
 """Collocations: phrases whose words stand together far more often than chance.
 
-Phrases are mined per language, length by length. A phrase can only be frequent
-if the phrases inside it are, so each pass over the texts looks only where the two
-phrases that are one word shorter were frequent. These passes work with hashes: a
-clash can let a rare phrase through, but never loses a frequent one. What remains
-is counted exactly, all lengths at once: tries of the candidate phrases go to all
-tasks, which walk them from every position of their texts at the same time.
+Phrases are mined per language. A phrase can only be frequent if the phrases inside
+it are, so pairs are summed up only where both words are frequent, and longer
+phrases only where all their pairs are. These passes work with hashes: a clash can
+let a rare phrase through, but never loses a frequent one. What remains is counted
+exactly, all lengths at once: tries of the candidate phrases go to all tasks, which
+walk them from every position of their texts at the same time.
 """
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
 from math import ceil
@@ -27,8 +28,8 @@ from kvbatch.sources.workspace import ensure_checkpoint_dir
 
 #: Phrases in one trie. More phrases make more tries and as many passes.
 TRIE_PHRASES = 400_000
-#: Hashes of frequent phrases that go to all tasks (8 bytes each). Where there are
-#: more, the next length is summed up without leaving any out beforehand.
+#: Hashes of frequent words or pairs that go to all tasks (8 bytes each). Where there
+#: are more, the next pass sums up phrases without leaving any out beforehand.
 MOST_KNOWN = 4_000_000
 #: Positions gathered in a task before their phrases are summed up.
 GATHERED = 3_000_000
@@ -50,17 +51,26 @@ def _streams(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, list[byte
                 yield lang, pieces.replace(BREAK, b" . ").split()
 
 
+def _word_counts(lang: str, counts: Counter) -> pa.RecordBatch:
+    counts.pop(BREAK, None)
+    return pa.RecordBatch.from_pydict(
+        {
+            "lang": pa.array([lang] * len(counts), pa.string()),
+            "phrase": pa.array([w.decode() for w in counts], pa.string()),
+            "n": pa.array(counts.values(), pa.int64()),
+        }
+    )
+
+
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    by_lang: dict[str, Counter] = {}
     for lang, words in _streams(batches):
-        counts = Counter(words)
-        counts.pop(BREAK, None)
-        yield pa.RecordBatch.from_pydict(
-            {
-                "lang": pa.array([lang] * len(counts), pa.string()),
-                "phrase": pa.array([w.decode() for w in counts], pa.string()),
-                "n": pa.array(counts.values(), pa.int64()),
-            }
-        )
+        counts = by_lang.setdefault(lang, Counter())
+        counts.update(words)
+        if len(counts) > 300_000:
+            yield _word_counts(lang, by_lang.pop(lang))
+    for lang, counts in by_lang.items():
+        yield _word_counts(lang, counts)
 
 
 def _is_known(known: np.ndarray | None, ids: np.ndarray) -> np.ndarray:
@@ -77,50 +87,56 @@ class _WordIds(dict):
 
     def __init__(self, lang: str, known: np.ndarray | None):
         super().__init__({BREAK: 0})
-        self.seed, self.known = xxhash.xxh64_intdigest(lang.encode(), 42), known
+        self.seed = xxhash.xxh64_intdigest(lang.encode(), 42)
+        self.known = None if known is None else memoryview(known)
 
     def __missing__(self, word: bytes) -> int:
         if len(self) > 1_000_000:
             self.clear()
             self[BREAK] = 0
         found = xxhash.xxh64_intdigest(word, self.seed)
-        self[word] = found = found if _is_known(self.known, np.array([found], np.uint64))[0] else 0
+        if self.known is not None:
+            at = bisect_left(self.known, found)
+            found = found if at < len(self.known) and self.known[at] == found else 0
+        self[word] = found
         return found
 
 
-def _count_longer(batches: Iterator[pa.RecordBatch], known: list[np.ndarray | None]) -> Iterator[pa.RecordBatch]:
-    """Sums of the phrases one word longer than the last of ``known``, each named by
-    the hash of all its words but the last, and that of the last."""
+def _sum_phrases(
+    batches: Iterator[pa.RecordBatch], lengths: range, known: list[np.ndarray | None]
+) -> Iterator[pa.RecordBatch]:
+    """Sums of the phrases of these lengths whose words and pairs are ``known``. Each
+    is named by the hash of all its words but the last, and that of the last."""
     tables: dict[str, _WordIds] = {}
-    gathered: list[tuple[np.ndarray, np.ndarray]] = []
+    gathered: dict[int, list[tuple[np.ndarray, np.ndarray]]] = {length: [] for length in lengths}
 
-    def summed() -> pa.RecordBatch:
-        left, last = (np.concatenate(x) for x in zip(*gathered, strict=True))
+    def summed(length: int) -> pa.RecordBatch:
+        left, last = (np.concatenate(x) for x in zip(*gathered[length], strict=True))
+        gathered[length].clear()
         _, first, n = np.unique(left * FACTOR + last, return_index=True, return_counts=True)
-        return pa.RecordBatch.from_pydict(
-            {"left": left[first].view(np.int64), "last": last[first].view(np.int64), "n": n}
-        )
+        columns = [np.full(len(n), length), left[first].view(np.int64), last[first].view(np.int64), n]
+        return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["length", "left", "last", "n"])
 
     for lang, words in _streams(batches):
         table = tables.setdefault(lang, _WordIds(lang, known[0]))
         ids = np.fromiter(map(table.__getitem__, words), np.uint64, len(words))
         at = np.flatnonzero(ids)
         phrases = ids[at]
-        for length, frequent in enumerate(known[1:] + [None], 1):
-            both = np.flatnonzero(at[1:] == at[:-1] + 1)  # the phrase at the next word is frequent as well
+        for length in range(2, lengths.stop):
+            both = np.flatnonzero(at[1:] == at[:-1] + 1)  # the phrase at the next word remains as well
             at, left = at[both], phrases[both]
-            last = ids[at + length]
+            last = ids[at + length - 1]
             phrases = left * FACTOR + last
-            if length < len(known):
-                kept = _is_known(frequent, phrases)
+            if length in lengths:
+                gathered[length].append((left, last))
+                if sum(len(x) for x, _ in gathered[length]) > GATHERED:
+                    yield summed(length)
+            else:
+                kept = _is_known(known[length - 1], phrases)
                 at, phrases = at[kept], phrases[kept]
-        if len(at):
-            gathered.append((left, last))
-        if sum(len(x) for x, _ in gathered) > GATHERED:
-            yield summed()
-            gathered.clear()
-    if gathered:
-        yield summed()
+    for length in lengths:
+        if gathered[length]:
+            yield summed(length)
 
 
 def _phrase_ids(batch: pa.RecordBatch) -> dict:
@@ -141,22 +157,28 @@ def _candidates(texts: DataFrame, words: DataFrame, least: int, longest: int) ->
     times or more; none that does is missing."""
     words = words.filter(F.col("n") >= least).select(F.xxhash64("lang", "phrase").alias("id"), "lang", "phrase")
     levels, known = [words], [_known(words)]
-    context = texts.sparkSession.sparkContext
-    while len(levels) < longest:
-        sent = context.broadcast(known)
-        sums = texts.mapInArrow(lambda batches, sent=sent: _count_longer(batches, sent.value), "left long, last long, n long")
-        frequent = sums.groupBy("left", "last").agg(F.sum("n").alias("n")).filter(F.col("n") >= least)
-        named = (
-            map_batches(frequent.select("left", "last"), _phrase_ids, "id long, left long, last long")
-            .join(levels[-1].select(F.col("id").alias("left"), "lang", F.col("phrase").alias("start")), "left")
-            .join(words.select(F.col("id").alias("last"), "phrase"), "last")
-            .select("id", "lang", F.concat_ws(" ", "start", "phrase").alias("phrase"))
+    for lengths in (range(2, 3), range(3, longest + 1)):
+        sent = texts.sparkSession.sparkContext.broadcast(known)
+        frequent = (
+            texts.mapInArrow(
+                lambda batches, lengths=lengths, sent=sent: _sum_phrases(batches, lengths, sent.value),
+                "length long, left long, last long, n long",
+            )
+            .groupBy("length", "left", "last")
+            .agg(F.sum("n").alias("n"))
+            .filter(F.col("n") >= least)
             .checkpoint()
         )
-        levels.append(named)
-        known = [*known, _known(named)]
-        if known[-1] is not None and not len(known[-1]):
-            break
+        for length in lengths:
+            ids = frequent.filter(F.col("length") == length).select("left", "last")
+            named = (
+                map_batches(ids, _phrase_ids, "id long, left long, last long")
+                .join(levels[-1].select(F.col("id").alias("left"), "lang", F.col("phrase").alias("start")), "left")
+                .join(words.select(F.col("id").alias("last"), "phrase"), "last")
+                .select("id", "lang", F.concat_ws(" ", "start", "phrase").alias("phrase"))
+            )
+            levels.append(named.checkpoint())
+        known = [*known, _known(levels[-1])]
     found = levels[0]
     for level in levels[1:]:
         found = found.unionByName(level)
