@@ -18,11 +18,12 @@ from math import ceil
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kvbatch.llm.arrow import map_batches, slices
 from kvbatch.llm.tries import Trie
+from kvbatch.operators.positions import with_positions
 from kvbatch.sources.tables import read_table
 from kvbatch.sources.workspace import ensure_checkpoint_dir
 
@@ -300,9 +301,9 @@ def collocations(
         .groupBy("lang", "phrase")
         .agg(F.min(F.struct(score.alias("score"), "k", "a", "l", "r", "n")).alias("x"))
     )
-    strongest = Window.partitionBy("lang").orderBy(F.desc("x.score"), F.desc("x.a"), "phrase")
+    order = [F.desc("x.score"), F.desc("x.a"), "phrase"]
     return (
-        scored.withColumn("rank", F.row_number().over(strongest))
+        with_positions(scored, order, part_by=["lang"], pos_col="rank")
         .filter(F.col("rank") <= most)
         .select("lang", "rank", "phrase", "x.a", "x.l", "x.r", "x.n", "x.score")
     )
@@ -310,5 +311,4 @@ def collocations(
 
 def document_collocations(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The 2,000 strongest phrases of each language among all documents."""
-    found = collocations(read_table(spark, sf_dir, "documents"))
-    return found.withColumn("rank", F.col("rank").cast("long"))
+    return collocations(read_table(spark, sf_dir, "documents"))
