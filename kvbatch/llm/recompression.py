@@ -14,7 +14,10 @@ import numpy as np
 
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
 SPREAD = np.uint64(0xBF58476D1CE4E5B9)
-ROUNDS = 7
+#: Rounds after the one that joins runs. They give symbols of two to three words.
+ROUNDS = 2
+#: So many neighbouring symbols make a name, about seven words.
+TOGETHER = 3
 
 
 def name_pairs(left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -25,45 +28,73 @@ def name_pairs(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return mixed ^ (mixed >> np.uint64(32))
 
 
+def _least_between(values: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
+    """Where the least of ``values[low:high]`` is, the first one if several are."""
+    out, best, step = np.zeros(len(low), np.int64), np.arange(len(values)), 1
+    while True:  # best: the least of ``step`` values from each place on
+        fits = np.flatnonzero((high - low >= step) & (high - low < 2 * step))
+        first, last = best[low[fits]], best[high[fits] - step]
+        out[fits] = np.where(values[first] <= values[last], first, last)
+        if not len(low) or (high - low).max() < 2 * step:
+            return out
+        first, last = best[:-step], best[step:]
+        best = np.where(values[first] <= values[last], first, last)
+        step *= 2
+
+
+def _join_runs(symbols: np.ndarray, low: np.ndarray, high: np.ndarray) -> tuple[np.ndarray, ...]:
+    heads = np.concatenate([[True], symbols[1:] != symbols[:-1]])
+    number = np.cumsum(heads) - 1
+    starts = np.flatnonzero(heads)
+    length = np.diff(np.append(starts, len(symbols))).astype(np.uint64)
+    joined = np.where(length > 1, name_pairs(symbols[starts], length), symbols[starts])
+    return joined, heads, number[low] + 1, number[high - 1]
+
+
+def _join_pairs(symbols: np.ndarray, low: np.ndarray, high: np.ndarray, step: int) -> tuple[np.ndarray, ...]:
+    right = (symbols >> np.uint64(7 * step)) & np.uint64(1) == 1
+    at = np.flatnonzero(~right[:-1] & right[1:])
+    joined, heads = symbols.copy(), np.ones(len(symbols), bool)
+    joined[at] = name_pairs(symbols[at], symbols[at + 1])
+    heads[at + 1] = False
+    number = np.cumsum(heads) - 1
+    # A right symbol at the front may belong to what lies before, a left one at the end to what follows.
+    return joined[heads], heads, number[low + right[low]], number[high - 1 - ~right[high - 1]] + 1
+
+
 def inner_symbols(words: np.ndarray, width: int, rounds: int = ROUNDS) -> tuple[np.ndarray, np.ndarray]:
-    """For every window of ``width`` words (unsigned hashes): a name for the symbols
-    inside it, and the place of the first of them.
+    """For every window of ``width`` words (unsigned hashes): the name of some
+    neighbouring symbols inside it, and the place of the first of them.
 
-    It takes the highest round in which two symbols or more are certain to be named
-    like this in every copy of the window.
+    The symbols come from the last round in which TOGETHER of them are certain to be
+    named like this in every copy of the window. Where there are more, those with the
+    least name are taken, so that neighbouring windows mostly agree.
     """
     symbols, places = words, np.arange(len(words))
     low = np.arange(len(words) - width + 1)
     high = low + width  # the certain symbols of a window are those from low up to high
-    open_windows = np.arange(len(low))
+    windows = np.arange(len(low))
     names, firsts = np.zeros(len(low), np.uint64), np.zeros(len(low), np.int64)
-    for step in range(rounds + 1):
-        sums = np.concatenate([[np.uint64(0)], np.cumsum(name_pairs(symbols, symbols))])
-        names[open_windows] = sums[high] - sums[low] + symbols[low]
-        firsts[open_windows] = places[low]
-        if step == 0:  # runs
-            heads = np.concatenate([[True], symbols[1:] != symbols[:-1]])
-            number = np.cumsum(heads) - 1
-            low, high = number[low] + 1, number[high - 1]
-            starts = np.flatnonzero(heads)
-            length = np.diff(np.append(starts, len(symbols))).astype(np.uint64)
-            merged = np.where(length > 1, name_pairs(symbols[starts], length), symbols[starts])
-            places = places[starts]
-        else:  # pairs
-            right = (symbols >> np.uint64(7 * step)) & np.uint64(1) == 1
-            joined = np.flatnonzero(~right[:-1] & right[1:])
-            merged = symbols.copy()
-            merged[joined] = name_pairs(symbols[joined], symbols[joined + 1])
-            heads = np.ones(len(symbols), bool)
-            heads[joined + 1] = False
-            number = np.cumsum(heads) - 1
-            low, high = number[low + right[low]], number[high - 1 - ~right[high - 1]] + 1
-            merged, places = merged[heads], places[heads]
-        symbols = merged
-        still = high - low >= 2
-        open_windows, low, high = open_windows[still], low[still], high[still]
-        if not len(low):
+    for step in range(rounds + 2):
+        if step <= rounds:
+            joined, heads, next_low, next_high = (
+                _join_pairs(symbols, low, high, step) if step else _join_runs(symbols, low, high)
+            )
+            goes_on = next_high - next_low >= TOGETHER
+        else:
+            goes_on = np.zeros(len(low), bool)
+        ends = np.flatnonzero(~goes_on)
+        if len(ends):
+            together = min(TOGETHER, width)
+            grams = symbols[: len(symbols) - together + 1]
+            for i in range(1, together):
+                grams = name_pairs(grams, symbols[i : len(grams) + i])
+            best = _least_between(grams, low[ends], high[ends] - together + 1)
+            names[windows[ends]], firsts[windows[ends]] = grams[best], places[best]
+        if not goes_on.any():
             break
+        symbols, places = joined, places[heads]
+        windows, low, high = windows[goes_on], next_low[goes_on], next_high[goes_on]
     return names, firsts
 
 

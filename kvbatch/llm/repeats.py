@@ -116,7 +116,7 @@ def _suspects(batches: Iterator[pa.RecordBatch], width: int, shared: np.ndarray,
             order = np.lexsort((start, b, a))
             a, b, start, end, doc = (x[order] for x in (a, b, start, end, doc))
             later = np.concatenate([[False], (a[1:] == a[:-1]) & (b[1:] == b[:-1])])[: len(a)]
-            rows = own.part.take(pa.array(doc))
+            rows = own.part.select(["doc_id", "print"]).take(pa.array(doc))
             yield pa.RecordBatch.from_pydict(
                 {
                     # Copies known as such need no partner: a key of their own spreads them.
