@@ -29,6 +29,8 @@ WIDTH = 20
 #: whatever the data; when they fill up, more text is verified, never less.
 FILTER_BITS = 27
 CHUNK_BITS = 16
+#: Up to so many repeated stretches, those go to the texts; beyond it Spark joins both.
+MOST_BROADCAST = 2_000_000
 FACTORS = (0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93)
 
 
@@ -112,21 +114,23 @@ def _suspects(batches: Iterator[pa.RecordBatch], width: int, shared: np.ndarray,
             start, doc, single = start[again] + nth, doc[again], single[again]
             end = np.where(single, start + 1, end[again])
             a, b = (h(start, end + width - 1) for h in own.hashes)
-            b = b + (end - start).astype(np.uint64)
-            order = np.lexsort((start, b, a))
-            a, b, start, end, doc = (x[order] for x in (a, b, start, end, doc))
-            later = np.concatenate([[False], (a[1:] == a[:-1]) & (b[1:] == b[:-1])])[: len(a)]
+            b = (b >> np.uint64(32)).astype(np.uint32)  # 96 bits in all
+            windows = end - start
+            order = np.lexsort((start, windows, b, a))
+            a, b, start, windows, doc = (x[order] for x in (a, b, start, windows, doc))
+            equal = (a[1:] == a[:-1]) & (b[1:] == b[:-1]) & (windows[1:] == windows[:-1])
+            later = np.concatenate([[False], equal])[: len(a)]
             rows = own.part.select(["doc_id", "print"]).take(pa.array(doc))
             yield pa.RecordBatch.from_pydict(
                 {
                     # Copies known as such need no partner: a key of their own spreads them.
                     "a": pa.array(np.where(later, a + start.astype(np.uint64) * np.uint64(FACTORS[1]), a).view(np.int64)),
-                    "b": pa.array(b.view(np.int64)),
+                    "b": pa.array(b.view(np.int32)),
                     "later": pa.array(later),
                     "doc_id": rows["doc_id"],
                     "print": rows["print"],
                     "start": pa.array(start - own.first_word[doc]),
-                    "windows": pa.array(end - start),
+                    "windows": pa.array(windows),
                 }
             )
 
@@ -189,7 +193,7 @@ def remove_repeats(docs: DataFrame, width: int = WIDTH) -> DataFrame:
     """
     spark = docs.sparkSession
     ensure_checkpoint_dir(spark)
-    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.xxhash64("text").alias("print"))
+    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.hash("text").alias("print"))
     names = (
         rows.mapInArrow(lambda batches: _names(batches, width), "name long, around long")
         .groupBy("name")
@@ -201,15 +205,18 @@ def remove_repeats(docs: DataFrame, width: int = WIDTH) -> DataFrame:
     filters = spark.sparkContext.broadcast((_filter_of(names), _filter_of(names.filter("mixed"))))
     suspects = rows.mapInArrow(
         lambda batches: _suspects(batches, width, *filters.value),
-        "a long, b long, later boolean, doc_id long, print long, start long, windows long",
+        "a long, b int, later boolean, doc_id long, print int, start long, windows long",
     )
     place = F.struct("doc_id", "print", "start")
     repeats = (
-        suspects.withColumn("first", F.min(place).over(Window.partitionBy("a", "b")))
+        suspects.withColumn("first", F.min(place).over(Window.partitionBy("a", "b", "windows")))
         .filter(F.col("later") | (place != F.col("first")))
         .groupBy(F.col("doc_id").alias("_id"), F.col("print").alias("_print"))
         .agg(F.collect_set(F.struct("start", "windows")).alias("cuts"))
+        .checkpoint()
     )
+    if (repeats.agg(F.sum(F.size("cuts"))).first()[0] or 0) <= MOST_BROADCAST:
+        repeats = F.broadcast(repeats)
     same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("print") == F.col("_print"))
     joined = rows.join(repeats, same, "left").select("doc_id", "text", "cuts")
     return map_batches(joined, lambda b: _cut(b, width), "doc_id long, n_words long, n_removed long, kept string")
