@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kvbatch.functions.kv import hash_part, strict_int
+from kvbatch.functions.kv import folder_day, hash_part, strict_int
 from kvbatch.operators.positions import with_positions
 from kvbatch.operators.records import (
     int_key_rejects,
@@ -420,14 +420,15 @@ FROM kv_lines GROUP BY path, landed
 def late_landings(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each dump file with the day its dt= folder names, the UTC day it
     landed, how many days late that is, and its line count; files that land
-    late still belong to their folder's day.
+    late still belong to their folder's day. Without such a folder, the day and
+    the delay are null.
 
     Days are computed from epoch seconds, so the result does not depend on
     the session time zone.
     """
     lines = read_table(spark, base_dir, "kv_lines").select("path", "landed")
     per_file = lines.groupBy("path", "landed").agg(F.count(F.lit(1)).alias("lines"))
-    folder = F.to_date(F.regexp_extract("path", r"dt=(\d{4}-\d{2}-\d{2})", 1))
+    folder = folder_day("path")
     landed_day = F.date_from_unix_date(F.floor(F.unix_seconds("landed") / 86400).cast("int"))
     return per_file.select(
         "path",

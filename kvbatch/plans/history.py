@@ -3,9 +3,10 @@ daily dump files (table ``kv_lines``)."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from kvbatch.functions.kv import folder_day
 from kvbatch.operators.records import parse_kv, to_int_key
 from kvbatch.plans.dumps import INT_RECORDS_SQL
 from kvbatch.sources.tables import read_table
@@ -30,15 +31,6 @@ FROM compared WHERE before IS DISTINCT FROM value
 """
 
 
-def folder_day(path: str) -> Column:
-    """The date of the first folder in ``path`` that is named 'dt=YYYY-MM-DD'
-    after a day of the calendar; null without one."""
-    folders = F.slice(F.split(path, "/"), 1, F.size(F.split(path, "/")) - 1)
-    named = F.filter(folders, lambda f: f.rlike(r"^dt=[0-9]{4}-[0-9]{2}-[0-9]{2}\z"))
-    days = F.transform(named, lambda f: F.substring(f, 4, 10).try_cast("date"))
-    return F.get(F.filter(days, lambda d: d.isNotNull()), F.lit(0))
-
-
 def versions_of(daily: DataFrame) -> DataFrame:
     """Merge successive days with equal values: (key, day, value) rows, one per
     key and day, become (key, value, valid_from, valid_to)."""

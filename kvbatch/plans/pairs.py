@@ -4,6 +4,8 @@ samples, generated records and SequenceFile round trips."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +15,15 @@ from kvbatch.operators.generate import generate_records as generate
 from kvbatch.operators.positions import with_positions
 from kvbatch.operators.sampling import choose_files, sample_records, sample_split_points
 from kvbatch.operators.splits import exact_split_points, range_part, split_values
-from kvbatch.sources.sequence import COMPRESSION_TYPES, read_sequence_file, write_sequence_file
+from kvbatch.sources.sequence import (
+    COMPRESSION_TYPES,
+    WRITABLES,
+    count_records,
+    declared_types,
+    read_pairs,
+    read_sequence_file,
+    write_sequence_file,
+)
 from kvbatch.sources.tables import read_table
 from kvbatch.operators.records import line_counts
 from kvbatch.sources.text import kv_line, read_lines, write_kv_text, write_lines
@@ -230,3 +240,38 @@ def sequence_dump(
     write_kv_text(pair_files, out)
     commit_output(spark, out_dir, out)
     return line_counts(read_lines(spark, out))
+
+
+TYPE_NAMES = {WRITABLES["int"]: "int", WRITABLES["long"]: "long", WRITABLES["string"]: "text"}
+
+
+def pair_file_types(spark: SparkSession, folders: Sequence[str]) -> DataFrame:
+    """The types, compression and number of records of every pair file in the
+    folders: file (its path), key_type, value_type, compression, records, and
+    ``accepted``, true for files that an (int, text) scan can take.
+
+    Types are what the file declares, never guessed from its records. Classes other
+    than int, long and text keep their full name.
+    """
+    names = F.create_map(*[F.lit(x) for pair in TYPE_NAMES.items() for x in pair])
+    types = declared_types(spark, folders).select(
+        "file",
+        *[F.coalesce(names[F.col(f"{c}_class")], F.col(f"{c}_class")).alias(f"{c}_type") for c in ("key", "value")],
+        "compression",
+    )
+    accepted = (F.col("key_type") == "int") & (F.col("value_type") == "text")
+    return types.join(count_records(spark, folders), "file", "left").select(
+        "file",
+        "key_type",
+        "value_type",
+        "compression",
+        F.coalesce("records", F.lit(0)).cast("long").alias("records"),
+        F.coalesce(accepted, F.lit(False)).alias("accepted"),
+    )
+
+
+def scan_accepted(spark: SparkSession, types: DataFrame) -> DataFrame:
+    """(key, value) of the files that :func:`pair_file_types` accepts; the others
+    stay unread."""
+    files = [r.file for r in types.filter("accepted").select("file").toLocalIterator()]
+    return read_pairs(spark, files) if files else spark.createDataFrame([], "key int, value string")

@@ -16,6 +16,7 @@ from kvbatch.sources.routed import read_counters, read_routed, write_routed
 from kvbatch.sources.sequence import read_sequence_file, write_map_file, write_sequence_file
 from kvbatch.sources.text import read_kv_text, read_lines, write_kv_text, write_values
 from kvbatch.sources.workspace import fresh_dir
+from kvbatch.plans import pairs
 from kvbatch.plans.landing import archive_scan_in
 from tests.plans import plan_text
 
@@ -55,6 +56,53 @@ def test_sequence_file_rejects_other_declared_types(spark):
         read_sequence_file(spark, out, key_type="int", value_type="string").collect()
 
 
+@pytest.mark.parametrize("compression", ["NONE", "RECORD", "BLOCK"])
+def test_types_come_from_the_header_whatever_the_first_record(spark, compression):
+    long_text = "x" * 100_000  # no line end within the usual limits
+    good, other = fresh_dir(spark, "t-long"), fresh_dir(spark, "t-long-keys")
+    rows = spark.createDataFrame([(1, long_text)], "key int, value string")
+    write_sequence_file(rows, good, compression_type=compression)
+    write_sequence_file(rows, other, key_type="long", compression_type=compression)
+    assert read_sequence_file(spark, good).first().value == long_text
+    with pytest.raises(TypeError, match="LongWritable"):
+        read_sequence_file(spark, other)
+
+
+def test_pair_file_report_and_typed_scan(spark):
+    folders = []
+    for i, (key_type, rows) in enumerate([("int", [(1, "a"), (2, "b")]), ("long", [(3, "c")]), ("string", [("4", "5")]), ("int", [])]):
+        folders.append(fresh_dir(spark, f"t-types-{i}"))
+        spark_type = {"long": "int"}.get(key_type, key_type)
+        df = spark.createDataFrame(rows, f"key {spark_type}, value string").coalesce(1)
+        write_sequence_file(df, folders[-1], key_type=key_type, compression_type=["NONE", "RECORD", "BLOCK"][i % 3])
+    found = pairs.pair_file_types(spark, [f"{f}/data" for f in folders])
+    got = sorted((r.key_type, r.value_type, r.compression, r.records, r.accepted) for r in found.collect())
+    assert got == [
+        ("int", "text", "none", 0, True),
+        ("int", "text", "none", 2, True),
+        ("long", "text", "record", 1, False),
+        ("text", "text", "block", 1, False),
+    ]
+    assert sorted(tuple(r) for r in pairs.scan_accepted(spark, found).collect()) == [(1, "a"), (2, "b")]
+
+
+def test_each_seq_route_has_files_of_its_own(spark, monkeypatch):
+    from kvbatch.sources import routed
+
+    monkeypatch.setattr(routed, "FILE_RECORDS", 3)
+    rows = [("seq", f"seq/{r}", f"seq/{r}", f"v{i}") for r in "abc" for i in range(1 if r == "b" else 9)]
+    out = fresh_dir(spark, "t-seq-routes")
+    write_routed(spark.createDataFrame(rows, "kind string, route string, out_key string, value string"), out)
+    manifest = {r.route: range(r.first_file, r.first_file + r.files) for r in routed.read_routes(spark, out).collect()}
+    assert sorted(i for numbers in manifest.values() for i in numbers) == list(range(7))
+    for number in manifest["seq/a"]:  # not needed for the other routes
+        os.truncate(routed.part_file(f"{out}/seq", number).replace("file:", ""), 10)
+    for route in ("seq/b", "seq/c"):
+        got = routed.read_seq_route(spark, out, route).collect()
+        assert sorted(map(tuple, got)) == sorted((r[2], r[3]) for r in rows if r[1] == route)
+    assert routed.read_seq_route(spark, out, "seq/none").count() == 0
+
+
 def test_sequence_file_save_modes(spark):
     out = fresh_dir(spark, "t-seq-modes")
     df = spark.createDataFrame([(1, "a")], "key int, value string")
