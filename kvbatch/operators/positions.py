@@ -108,6 +108,34 @@ def with_positions(
     )
 
 
+def with_running_total(
+    df: DataFrame,
+    amount: str,
+    order_by: Sequence[str | Column],
+    part_by: Sequence[str],
+    total_col: str = "total",
+    partitions: int | None = None,
+) -> DataFrame:
+    """Add ``total_col``: the sum of ``amount`` over the rows before each row in its
+    part (``part_by``), in ``order_by`` order. As with positions, a part is spread
+    over many tasks, which add up their own rows and then what comes before them."""
+    ranged = ranged_sorted(df, part_by, order_by, partitions)
+    sums = ranged.groupBy(PID, *part_by).agg(F.sum(amount).alias("_kv_sum"))
+    earlier = Window.partitionBy(*part_by).orderBy(PID).rowsBetween(Window.unboundedPreceding, -1)
+    sums = sums.select(
+        F.col(PID).alias("_s_pid"),
+        *[F.col(c).alias(f"_s_{i}") for i, c in enumerate(part_by)],
+        F.coalesce(F.sum("_kv_sum").over(earlier), F.lit(0)).alias("_kv_before"),
+    )
+    inside = Window.partitionBy(PID, *part_by).orderBy(IDX).rowsBetween(Window.unboundedPreceding, -1)
+    summed = ranged.withColumn("_kv_inside", F.coalesce(F.sum(amount).over(inside), F.lit(0)))
+    cond = F.col(PID) == F.col("_s_pid")
+    for i, c in enumerate(part_by):
+        cond = cond & F.col(c).eqNullSafe(F.col(f"_s_{i}"))
+    out = summed.join(sums, cond).withColumn(total_col, F.col("_kv_before") + F.col("_kv_inside"))
+    return out.select(*df.columns, total_col)
+
+
 def range_parts(
     df: DataFrame,
     key_by: Sequence[str | Column],

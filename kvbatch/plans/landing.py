@@ -18,6 +18,7 @@ from kvbatch.operators.aggregates import record_counters as counters_of
 from kvbatch.operators.lines import is_compressed, split_records
 from kvbatch.operators.records import drop_long_records as drop_long
 from kvbatch.operators.records import line_counts
+from kvbatch.sources.bundles import read_pieces, write_bundles
 from kvbatch.sources.files import latest_deliveries
 from kvbatch.sources.sequence import prepare_dataset_dir
 from kvbatch.sources.tables import read_table
@@ -231,3 +232,24 @@ def redelivery_report(spark: SparkSession, base_dir: str) -> DataFrame:
         F.max("arrived").alias("last_arrived"),
         F.max(F.struct("arrived", "file_id"))["file_id"].alias("kept_file_id"),
     )
+
+
+def archive_pack(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Pack the latest delivery of every loose file into one archive per folder, byte
+    for byte, and read all files back through the archives' index.
+
+    Returns folder, name, start and length in the archive, and the SHA-256 of the
+    bytes that were read back. Thousands of small files thus become a few large ones
+    that can still be opened one at a time (:func:`kvbatch.sources.bundles.read_pieces`).
+    """
+    out = output_folder(spark, out_dir, "archive_pack")
+    loose = read_table(spark, base_dir, "text_files").filter(F.col("archive").isNull())
+    files = latest_deliveries(loose, ["path"]).select(
+        F.regexp_extract("path", r"(?s)\A(.*/)?", 0).alias("folder"),
+        F.regexp_extract("path", r"(?s)[^/]*\z", 0).alias("name"),
+        "content",
+    )
+    write_bundles(files, out, "folder", ["name"], "content")
+    commit_output(spark, out_dir, out)
+    packed = read_pieces(spark, out)
+    return packed.select("folder", "name", "start", "length", F.sha2("content", 256).alias("sha256"))

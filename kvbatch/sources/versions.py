@@ -15,11 +15,12 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 COMMITS = "_commits"
+COMMIT_SCHEMA = "seq long, path string, parts array<string>"
 
 
 def _commits(spark: SparkSession, root: str):
     try:
-        return spark.read.schema("seq long, path string").json(f"{root}/{COMMITS}")
+        return spark.read.schema(COMMIT_SCHEMA).json(f"{root}/{COMMITS}")
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
@@ -45,11 +46,23 @@ def new_version_path(spark: SparkSession, root: str) -> tuple[int, str]:
     return seq, f"{root}/versions/v{seq:06d}-{uuid.uuid4().hex[:8]}"
 
 
-def commit_version(spark: SparkSession, root: str, seq: int, path: str) -> None:
-    """Make ``path`` the current version."""
-    spark.createDataFrame([(seq, path)], "seq long, path string").coalesce(1).write.mode(
-        "append"
-    ).json(f"{root}/{COMMITS}")
+def commit_version(spark: SparkSession, root: str, seq: int, path: str, parts: list[str] | None = None) -> None:
+    """Make ``path`` the current version, or only that of the named ``parts``."""
+    spark.createDataFrame([(seq, path, parts)], COMMIT_SCHEMA).coalesce(1).write.mode("append").json(
+        f"{root}/{COMMITS}"
+    )
+
+
+def current_parts(spark: SparkSession, root: str) -> dict[str, list[str]]:
+    """For a dataset committed part by part: the folders in force, and the parts for
+    which each is the latest."""
+    commits = _commits(spark, root)
+    if commits is None:
+        return {}
+    newest = F.max(F.struct("seq", "path"))["path"].alias("path")
+    latest = commits.select("seq", "path", F.explode("parts").alias("part")).groupBy("part").agg(newest)
+    rows = latest.groupBy("path").agg(F.sort_array(F.collect_list("part")).alias("parts")).orderBy("path").collect()
+    return {r.path: r.parts for r in rows}
 
 
 def output_folder(spark: SparkSession, out_dir: str | None, name: str) -> str:
