@@ -10,7 +10,7 @@ can take their place.
 from __future__ import annotations
 
 from collections import Counter
-from functools import cache
+from functools import cache, lru_cache
 from typing import NamedTuple
 
 import numpy as np
@@ -33,7 +33,7 @@ class PageModel(NamedTuple):
     chain: Chain
 
 
-@cache
+@lru_cache(50_000)
 def _place_features(path: tuple) -> frozenset[str]:
     tags = {f"in {tag}" for tag, _ in path}
     names = {f"name {n}" for _, words in path for n in words}

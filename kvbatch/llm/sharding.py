@@ -8,6 +8,7 @@ DataFrame functions.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -31,8 +32,11 @@ def assign_slots(slot_bytes: DataFrame, shards: int, current: DataFrame | None =
     ``slot_bytes`` has slot and bytes. Slots stay in the shard that
     ``current`` gives them while that shard is within its fair share, largest
     first; the others go, largest first, to the shard with the fewest bytes.
+    Empty slots are dealt in turn, so that records to come spread evenly.
     The table has one row per slot, a fixed number, whatever the data.
     """
+    empty = slot_bytes.filter("bytes = 0").select("slot", (F.col("slot") % shards).alias("shard"))
+    slot_bytes = slot_bytes.filter("bytes > 0")
     if current is None:
         placed = slot_bytes.withColumn("shard", F.lit(None).cast("int"))
     else:
@@ -72,19 +76,40 @@ def assign_slots(slot_bytes: DataFrame, shards: int, current: DataFrame | None =
     dealt = slots.select(ordered.alias("slots")).select(
         F.arrays_zip("slots", F.aggregate("slots", start, deal, lambda s: s["chosen"]).alias("shard")).alias("m")
     )
-    return dealt.select(F.explode("m").alias("m")).select("m.slots.slot", "m.shard")
-
-
-def latest_map(spark: SparkSession, path: str) -> DataFrame:
-    """The newest version of a stored slot map."""
-    versions = spark.read.parquet(path)
+    return dealt.select(F.explode("m").alias("m")).select("m.slots.slot", "m.shard").unionByName(empty)
+
+
+def latest_map(spark: SparkSession, path: str) -> DataFrame | None:
+    """The newest version of a stored slot map (slot, shard, shards, version), None
+    before the first."""
+    try:
+        versions = spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
     newest = versions.agg(F.max("version")).first()[0]
     return versions.filter(F.col("version") == newest)
 
 
-def store_map(slot_map: DataFrame, path: str, version: int) -> None:
-    """Add a version of the slot map; earlier ones stay readable."""
-    slot_map.withColumn("version", F.lit(version)).coalesce(1).write.mode("append").parquet(path)
+def _slot_bytes(docs: DataFrame, slots: int) -> DataFrame:
+    """Bytes of every slot, 0 where it has no records."""
+    size = F.coalesce(F.octet_length("text"), F.lit(0)) + OVERHEAD
+    own = docs.groupBy(slot_of(F.col("doc_id"), F.col("text"), slots).alias("slot")).agg(F.sum(size).alias("bytes"))
+    every = docs.sparkSession.range(slots).select(F.col("id").cast("int").alias("slot"))
+    return every.join(own, "slot", "left").select("slot", F.coalesce("bytes", F.lit(0)).alias("bytes"))
+
+
+def rebalance(docs: DataFrame, shards: int, map_path: str, slots: int = SLOTS) -> DataFrame:
+    """Store a new version of the slot map, edited so that ``docs`` fill ``shards``
+    shards evenly, and return it. Earlier versions stay readable. Only the records of
+    slots that change their shard have to move."""
+    current = latest_map(docs.sparkSession, map_path)
+    version = 1 if current is None else current.first().version + 1
+    edited = assign_slots(_slot_bytes(docs, slots), shards, current)
+    edited = edited.withColumns({"shards": F.lit(shards), "version": F.lit(version)})
+    edited.coalesce(1).write.mode("append").parquet(map_path)
+    return latest_map(docs.sparkSession, map_path)
 
 
 def place_records(docs: DataFrame, shards: int, map_path: str, slots: int = SLOTS) -> DataFrame:
@@ -92,21 +117,25 @@ def place_records(docs: DataFrame, shards: int, map_path: str, slots: int = SLOT
     a fixed overhead), text_crc32, virtual_slot, shard and place, the row's
     number within its shard from 0.
 
-    Stores version 1 of the slot map under ``map_path``. Null texts have no
+    Follows the newest slot map under ``map_path``. Only where there is none yet, or
+    one for another number of shards, a new version is stored first
+    (:func:`rebalance`). Null texts have no
     bytes and checksum 0. Repeated rows get places of their own. An empty
     table gives an empty result. Other columns are ignored.
     """
     ensure_checkpoint_dir(docs.sparkSession)
+    slot_map = latest_map(docs.sparkSession, map_path)
+    if slot_map is None or slot_map.first().shards != shards:
+        slot_map = rebalance(docs, shards, map_path, slots)
     rows = docs.select(
         "doc_id",
         (F.coalesce(F.octet_length("text"), F.lit(0)) + OVERHEAD).cast("long").alias("size"),
         F.coalesce(F.crc32("text"), F.lit(0)).cast("long").alias("text_crc32"),
         slot_of(F.col("doc_id"), F.col("text"), slots).alias("slot"),
     ).checkpoint()
-    loads = rows.groupBy("slot").agg(F.sum("size").alias("bytes"), F.count(F.lit(1)).alias("rows"))
-    store_map(assign_slots(loads, shards), map_path, 1)
+    loads = rows.groupBy("slot").agg(F.count(F.lit(1)).alias("rows"))
     in_shard = Window.partitionBy("shard").orderBy("slot")
-    bases = loads.join(latest_map(docs.sparkSession, map_path), "slot").select(
+    bases = loads.join(slot_map, "slot").select(
         "slot", "shard", (F.sum("rows").over(in_shard) - F.col("rows")).alias("base")
     )
     in_slot = Window.partitionBy("slot").orderBy("doc_id", "text_crc32", "size")
@@ -126,15 +155,16 @@ def place_records(docs: DataFrame, shards: int, map_path: str, slots: int = SLOT
 
 
 def write_shards(docs: DataFrame, map_path: str, path: str, slots: int = SLOTS) -> None:
-    """Write ``docs`` to one folder per shard under ``path``, by the newest
-    slot map. A slot that the map lacks belongs to shard 0."""
-    newest = latest_map(docs.sparkSession, map_path).select(F.col("slot").alias("_slot"), F.col("shard").alias("_shard"))
-    placed = docs.withColumn("_of", slot_of(F.col("doc_id"), F.col("text"), slots)).join(
-        F.broadcast(newest), F.col("_of") == F.col("_slot"), "left"
-    )
-    placed.withColumn("shard", F.coalesce("_shard", F.lit(0))).drop("_of", "_slot", "_shard").write.partitionBy(
-        "shard"
-    ).parquet(path)
+    """Write ``docs`` to one folder per shard under ``path``, by the newest slot map.
+    The folders are named 'shard=N', or with more underscores in front where ``docs``
+    has a column of that name."""
+    name = "shard"
+    while name in docs.columns:
+        name = f"_{name}"
+    newest = latest_map(docs.sparkSession, map_path).select(F.col("slot").alias("_of_map"), F.col("shard").alias(name))
+    placed = docs.withColumn("_of_row", slot_of(F.col("doc_id"), F.col("text"), slots))
+    placed = placed.join(F.broadcast(newest), F.col("_of_row") == F.col("_of_map")).drop("_of_row", "_of_map")
+    placed.write.partitionBy(name).parquet(path)
 
 
 def document_shards(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -5,7 +5,8 @@ from __future__ import annotations
 import numpy as np
 
 SYMBOLS = b"#*$%&|<>"
-MARKS = b"!?|#*$%&<>=+~^_@\\/{}[]"
+#: '|' is not among them: it separates the columns of texts laid out as tables.
+MARKS = b"!?#*$%&<>=+~^_@\\/{}[]"
 WINDOW = 8
 
 

@@ -162,3 +162,11 @@ def test_licenses_of_odd_rows(odd_docs, no_docs):
     assert sorted(r.doc_id or 0 for r in rows) == sorted(r[0] or 0 for r in document_rows())
     assert all(r.spans == [] and r.n_base == 0 for r in rows)
     assert scan_licenses(no_docs).count() == 0
+
+
+def test_texts_laid_out_as_tables_stay(spark):
+    prose = " ".join(f"word{i}" for i in range(40))
+    rows = [(i, prose + f" {i}", "en", "a") for i in range(300)]
+    rows += [(1000 + i, (prose + f" {i}").replace(" ", " | "), "en", "a") for i in range(10)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    assert quality.keep_good(docs).count() == len(rows)

@@ -178,3 +178,29 @@ def test_rebalancing_moves_few_slots(spark):
     assert 35 <= moved.count() <= 50
     by_shard = after.join(loads, "slot").groupBy("shard").agg(F.sum("bytes")).collect()
     assert max(r[1] for r in by_shard) - min(r[1] for r in by_shard) <= 300
+
+
+def test_a_stored_slot_map_serves_later_records(spark):
+    path = fresh_dir(spark, "map")
+    docs = spark.range(1000).select(F.col("id").alias("doc_id"), F.repeat(F.lit("x"), F.col("id").cast("int") % 90).alias("text"))
+    first = sharding.place_records(docs, 40, path).collect()
+    assert sorted(sharding.place_records(docs, 40, path).collect()) == sorted(first)
+    new = docs.withColumn("doc_id", F.col("doc_id") + 1000).unionByName(docs.withColumn("doc_id", F.col("doc_id") + 2000))
+    counts = [r["count"] for r in sharding.place_records(new, 40, path).groupBy("shard").count().collect()]
+    assert len(counts) == 40 and max(counts) < 100
+    assert {r.version for r in sharding.latest_map(spark, path).collect()} == {1}
+
+    grown = {r.doc_id: r.shard for r in sharding.place_records(docs, 41, path).collect()}
+    moved = sum(r.size for r in first if grown[r.doc_id] != r.shard)
+    slots = {}
+    for r in first:
+        slots[r.virtual_slot] = slots.get(r.virtual_slot, 0) + r.size
+    # The new shard's fair share has to move, and a shard gives up at most one slot beyond that.
+    assert 0 < moved <= sum(slots.values()) / 41 + 40 * max(slots.values())
+    assert set(grown.values()) == set(range(41))
+    assert {r.version for r in sharding.latest_map(spark, path).collect()} == {2}
+
+    named = docs.withColumn("shard", F.lit("own"))
+    sharding.write_shards(named, path, f"{path}-out")
+    stored = spark.read.parquet(f"{path}-out").collect()
+    assert {r.doc_id: r._shard for r in stored} == grown and {r.shard for r in stored} == {"own"}
