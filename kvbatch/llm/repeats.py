@@ -29,6 +29,9 @@ WIDTH = 20
 #: whatever the data; when they fill up, more text is verified, never less.
 FILTER_BITS = 27
 CHUNK_BITS = 16
+#: Names are compared by their first 40 bits. Those that agree in them by chance are
+#: verified like shared ones.
+NAME_BITS = np.uint64(0xFFFFFFFFFF000000)
 #: Up to so many repeated stretches, those go to the texts; beyond it Spark joins both.
 MOST_BROADCAST = 2_000_000
 FACTORS = (0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93)
@@ -82,8 +85,9 @@ def _names(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordB
             own = _Stretch(part, table, width)
             if len(own.start):
                 around = own.hashes[0](own.start, own.end + width - 1)
+                names = own.names & NAME_BITS
                 yield pa.RecordBatch.from_pydict(
-                    {"name": pa.array(own.names.view(np.int64)), "around": pa.array(around.view(np.int64))}
+                    {"name": pa.array(names.view(np.int64)), "around": pa.array(around.view(np.int64))}
                 )
 
 
@@ -117,9 +121,9 @@ def _suspects(batches: Iterator[pa.RecordBatch], width: int, shared: np.ndarray,
             b = (b >> np.uint64(32)).astype(np.uint32)  # 96 bits in all
             windows = end - start
             order = np.lexsort((start, windows, b, a))
-            a, b, start, windows, doc = (x[order] for x in (a, b, start, windows, doc))
-            equal = (a[1:] == a[:-1]) & (b[1:] == b[:-1]) & (windows[1:] == windows[:-1])
-            later = np.concatenate([[False], equal])[: len(a)]
+            equal = [x[order][1:] == x[order][:-1] for x in (a, b, windows)]
+            later = np.zeros(len(a), bool)  # rows stay in the order of the text, which packs well
+            later[order[1:]] = equal[0] & equal[1] & equal[2]
             rows = own.part.select(["doc_id", "print"]).take(pa.array(doc))
             yield pa.RecordBatch.from_pydict(
                 {
@@ -135,26 +139,31 @@ def _suspects(batches: Iterator[pa.RecordBatch], width: int, shared: np.ndarray,
             )
 
 
-def _pack_chunk(batch: pa.RecordBatch) -> dict:
-    packed = []
-    for bits in batch["bits"]:
-        flags = np.zeros(1 << CHUNK_BITS, np.uint8)
-        flags[bits.values.to_numpy()] = 1
-        packed.append(np.packbits(flags, bitorder="little").tobytes())
-    return {"chunk": batch["chunk"], "bits": pa.array(packed, pa.binary())}
+def _packed(bits: pa.ListScalar) -> bytes:
+    flags = np.zeros(1 << CHUNK_BITS, np.uint8)
+    flags[bits.values.to_numpy()] = 1
+    return np.packbits(flags, bitorder="little").tobytes()
 
 
-def _filter_of(names: DataFrame) -> np.ndarray:
-    """A bit for every possible start of a name, set for those in ``names``."""
-    bit = F.shiftrightunsigned("name", 64 - FILTER_BITS)
-    chunks = names.groupBy(F.shiftright(bit, CHUNK_BITS).alias("chunk")).agg(
-        F.collect_set(bit.bitwiseAND((1 << CHUNK_BITS) - 1)).alias("bits")
+def _pack_chunks(batch: pa.RecordBatch) -> dict:
+    packed = {name: pa.array(map(_packed, batch[name]), pa.binary()) for name in ("shared", "mixed")}
+    return {"chunk": batch["chunk"], **packed}
+
+
+def _filters_of(names: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Two filters with a bit for every possible start of a name: set for those in
+    ``names``, and for those among them that are ``mixed``."""
+    start = F.shiftrightunsigned("name", 64 - FILTER_BITS)
+    bit = start.bitwiseAND((1 << CHUNK_BITS) - 1)
+    chunks = names.groupBy(F.shiftright(start, CHUNK_BITS).alias("chunk")).agg(
+        F.collect_set(bit).alias("shared"), F.collect_set(F.when(F.col("mixed"), bit)).alias("mixed")
     )
     size = 1 << (CHUNK_BITS - 3)
-    out = np.zeros(1 << (FILTER_BITS - 3), np.uint8)
-    for row in map_batches(chunks, _pack_chunk, "chunk long, bits binary").toLocalIterator():
-        out[row.chunk * size : (row.chunk + 1) * size] = np.frombuffer(row.bits, np.uint8)
-    return out
+    shared, mixed = (np.zeros(1 << (FILTER_BITS - 3), np.uint8) for _ in range(2))
+    for row in map_batches(chunks, _pack_chunks, "chunk long, shared binary, mixed binary").toLocalIterator():
+        own = slice(row.chunk * size, (row.chunk + 1) * size)
+        shared[own], mixed[own] = np.frombuffer(row.shared, np.uint8), np.frombuffer(row.mixed, np.uint8)
+    return shared, mixed
 
 
 def _cut(batch: pa.RecordBatch, width: int) -> dict:
@@ -194,15 +203,13 @@ def remove_repeats(docs: DataFrame, width: int = WIDTH) -> DataFrame:
     spark = docs.sparkSession
     ensure_checkpoint_dir(spark)
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.hash("text").alias("print"))
-    names = (
+    shared = (
         rows.mapInArrow(lambda batches: _names(batches, width), "name long, around long")
         .groupBy("name")
         .agg(F.count(F.lit(1)).alias("n"), (F.min("around") != F.max("around")).alias("mixed"))
         .filter("n > 1")
-        .select("name", "mixed")
-        .checkpoint()
     )
-    filters = spark.sparkContext.broadcast((_filter_of(names), _filter_of(names.filter("mixed"))))
+    filters = spark.sparkContext.broadcast(_filters_of(shared))
     suspects = rows.mapInArrow(
         lambda batches: _suspects(batches, width, *filters.value),
         "a long, b int, later boolean, doc_id long, print int, start long, windows long",

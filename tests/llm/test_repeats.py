@@ -65,7 +65,7 @@ def test_repeats_equal_a_comparison_of_all_windows(spark, width):
 def test_full_filters_and_plain_joins_change_nothing(spark, monkeypatch):
     rows = made_up_texts(1)
     full = np.full(1 << (repeats.FILTER_BITS - 3), 255, np.uint8)
-    monkeypatch.setattr(repeats, "_filter_of", lambda names: full)
+    monkeypatch.setattr(repeats, "_filters_of", lambda names: (full, full))
     monkeypatch.setattr(repeats, "MOST_BROADCAST", 0)
     docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(7)
     got = {r.doc_id: (r.n_words, r.n_removed, r.kept) for r in repeats.remove_repeats(docs).collect()}
