@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from kvbatch.llm.arrow import map_batches, slices
+from kvbatch.llm.arrow import lists, map_batches, slices
 from kvbatch.llm.recompression import Stretches, inner_symbols
 from kvbatch.sources.tables import read_table
 from kvbatch.sources.workspace import ensure_checkpoint_dir
@@ -32,7 +32,7 @@ CHUNK_BITS = 16
 #: Names are compared by their first 40 bits. Those that agree in them by chance are
 #: verified like shared ones.
 NAME_BITS = np.uint64(0xFFFFFFFFFF000000)
-#: Up to so many repeated stretches, those go to the texts; beyond it Spark joins both.
+#: Up to so many repeated passages, those go to the texts; beyond it Spark joins both.
 MOST_BROADCAST = 2_000_000
 FACTORS = (0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93)
 
@@ -166,15 +166,34 @@ def _filters_of(names: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     return shared, mixed
 
 
-def _cut(batch: pa.RecordBatch, width: int) -> dict:
+def _merge_cuts(batch: pa.RecordBatch, width: int) -> dict:
+    """The windows found in a document as passages that don't touch (start, end)."""
+    starts, ends, lengths = [], [], []
+    for found in batch["found"]:
+        start, windows = (found.values.field(name).to_numpy() for name in ("start", "windows"))
+        order = np.argsort(start, kind="stable")
+        start = start[order]
+        end = np.maximum.accumulate(start + windows[order] + width - 1)
+        apart = np.flatnonzero(start[1:] > end[:-1])
+        starts.append(start[np.append(0, apart + 1)])
+        ends.append(end[np.append(apart, len(end) - 1)])
+        lengths.append(len(apart) + 1)
+    none = [np.zeros(0, np.int64)]
+    return {
+        "_id": batch["_id"],
+        "_print": batch["_print"],
+        "starts": lists(np.concatenate(starts + none), np.array(lengths, np.int64)),
+        "ends": lists(np.concatenate(ends + none), np.array(lengths, np.int64)),
+    }
+
+
+def _cut(batch: pa.RecordBatch) -> dict:
     n_words, n_removed, kept = [], [], []
-    for text, cuts in zip(batch["text"].to_pylist(), batch["cuts"].to_pylist(), strict=True):
+    for text, starts, ends in zip(*(batch[c].to_pylist() for c in ("text", "starts", "ends")), strict=True):
         words = (text or "").encode().split()
-        edges = np.zeros(len(words) + 1, np.int64)
-        for cut in cuts or ():
-            edges[cut["start"]] += 1
-            edges[cut["start"] + cut["windows"] + width - 1] -= 1
-        stays = np.cumsum(edges[:-1]) == 0
+        stays = np.ones(len(words), bool)
+        for start, end in zip(starts or (), ends or (), strict=True):
+            stays[start:end] = False
         n_words.append(len(words))
         n_removed.append(len(words) - int(stays.sum()))
         kept.append(b" ".join(w for w, s in zip(words, stays.tolist(), strict=True) if s).decode())
@@ -215,18 +234,20 @@ def remove_repeats(docs: DataFrame, width: int = WIDTH) -> DataFrame:
         "a long, b int, later boolean, doc_id long, print int, start long, windows long",
     )
     place = F.struct("doc_id", "print", "start")
-    repeats = (
+    found = (
         suspects.withColumn("first", F.min(place).over(Window.partitionBy("a", "b", "windows")))
         .filter(F.col("later") | (place != F.col("first")))
         .groupBy(F.col("doc_id").alias("_id"), F.col("print").alias("_print"))
-        .agg(F.collect_set(F.struct("start", "windows")).alias("cuts"))
-        .checkpoint()
+        .agg(F.collect_set(F.struct("start", "windows")).alias("found"))
     )
-    if (repeats.agg(F.sum(F.size("cuts"))).first()[0] or 0) <= MOST_BROADCAST:
+    repeats = map_batches(
+        found, lambda b: _merge_cuts(b, width), "_id long, _print int, starts array<long>, ends array<long>"
+    ).checkpoint()
+    if (repeats.agg(F.sum(F.size("starts"))).first()[0] or 0) <= MOST_BROADCAST:
         repeats = F.broadcast(repeats)
     same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("print") == F.col("_print"))
-    joined = rows.join(repeats, same, "left").select("doc_id", "text", "cuts")
-    return map_batches(joined, lambda b: _cut(b, width), "doc_id long, n_words long, n_removed long, kept string")
+    joined = rows.join(repeats, same, "left").select("doc_id", "text", "starts", "ends")
+    return map_batches(joined, _cut, "doc_id long, n_words long, n_removed long, kept string")
 
 
 def document_repeats(spark: SparkSession, sf_dir: str) -> DataFrame:
