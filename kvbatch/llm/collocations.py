@@ -32,8 +32,10 @@ TRIE_PHRASES = 400_000
 #: Hashes of frequent words or pairs that go to all tasks (8 bytes each). Where there
 #: are more, the next pass sums up phrases without leaving any out beforehand.
 MOST_KNOWN = 4_000_000
-#: Positions gathered in a task before their phrases are summed up.
-GATHERED = 3_000_000
+#: Phrases, of all lengths together, gathered in a task before they are summed up.
+GATHERED = 2_000_000
+#: Sums that a task hands on at once.
+BATCH_SUMS = 100_000
 BREAK = b"."
 BREAKS = bytes.maketrans(b".,;:!?\n\x0b\x0c\r", BREAK * 10)
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
@@ -111,12 +113,18 @@ def _sum_phrases(
     tables: dict[str, _WordIds] = {}
     gathered: dict[int, list[tuple[np.ndarray, np.ndarray]]] = {length: [] for length in lengths}
 
-    def summed(length: int) -> pa.RecordBatch:
-        left, last = (np.concatenate(x) for x in zip(*gathered[length], strict=True))
-        gathered[length].clear()
-        _, first, n = np.unique(left * FACTOR + last, return_index=True, return_counts=True)
-        columns = [np.full(len(n), length), left[first].view(np.int64), last[first].view(np.int64), n]
-        return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["length", "left", "last", "n"])
+    def summed() -> Iterator[pa.RecordBatch]:
+        for length in lengths:
+            if not gathered[length]:
+                continue
+            left, last = (np.concatenate(x) for x in zip(*gathered[length], strict=True))
+            gathered[length].clear()
+            _, first, n = np.unique(left * FACTOR + last, return_index=True, return_counts=True)
+            for start in range(0, len(n), BATCH_SUMS):
+                some = first[start : start + BATCH_SUMS]
+                columns = [np.full(len(some), length), left[some].view(np.int64), last[some].view(np.int64)]
+                columns.append(n[start : start + BATCH_SUMS])
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["length", "left", "last", "n"])
 
     for lang, words in _streams(batches):
         table = tables.setdefault(lang, _WordIds(lang, known[0]))
@@ -130,14 +138,12 @@ def _sum_phrases(
             phrases = left * FACTOR + last
             if length in lengths:
                 gathered[length].append((left, last))
-                if sum(len(x) for x, _ in gathered[length]) > GATHERED:
-                    yield summed(length)
             else:
                 kept = _is_known(known[length - 1], phrases)
                 at, phrases = at[kept], phrases[kept]
-    for length in lengths:
-        if gathered[length]:
-            yield summed(length)
+        if sum(len(left) for parts in gathered.values() for left, _ in parts) > GATHERED:
+            yield from summed()
+    yield from summed()
 
 
 def _phrase_ids(batch: pa.RecordBatch) -> dict:
