@@ -24,13 +24,13 @@ from kvbatch.operators.records import (
     wrap_key,
 )
 from kvbatch.operators.splits import exact_split_points, range_part, split_values
-from kvbatch.sources.keyed import lookup_literal, read_keyed_table, write_keyed_table
+from kvbatch.sources.keyed import lookup_literal, read_keyed_table, read_layout, write_keyed_table
 from kvbatch.sources.sequence import read_sequence_file, write_sequence_file
 from kvbatch.sources.tables import read_table
 from kvbatch.sources.text import read_lines, write_kv_text
-from kvbatch.sources.versions import commit_version, current_version, new_version_path
+from kvbatch.sources.versions import commit_version, current_parts, new_version_path
 from kvbatch.sources.versions import commit_output, output_folder
-from kvbatch.sources.workspace import fresh_dir
+from kvbatch.sources.workspace import ensure_checkpoint_dir, fresh_dir
 
 # Dump lines split at the first tab, as DuckDB SQL over the kv_lines table.
 KV_RECORDS_SQL = """
@@ -289,29 +289,44 @@ def kv_to_keyed_table(
     )
 
 
-def merge_keyed_batch(
-    spark: SparkSession, root: str, batch: DataFrame, parts: int = 3
-) -> str:
-    """Merge a batch of int-keyed records into the versioned keyed table at
-    ``root`` and return the new version's path.
+def merged_table(spark: SparkSession, root: str) -> DataFrame:
+    """The keyed table at ``root`` (part, pos, key, value, path, offset) after the last
+    merge: each part from the folder that was written for it last."""
+    table = spark.createDataFrame([], "part int, pos long, key int, value string, path string, offset long")
+    for folder, parts in current_parts(spark, root).items():
+        stored = read_keyed_table(spark, folder).filter(F.col("part").isin([int(p) for p in parts]))
+        table = table.unionByName(stored)
+    return table
 
-    Records are identified by (path, offset); the merge keeps one row per
-    identity, so reapplying a batch yields the same table. The new version is
-    written to its own folder and becomes current only when its commit record
-    is written, so a stop mid-merge leaves the previous version in force.
+
+def merge_keyed_batch(spark: SparkSession, root: str, batch: DataFrame, parts: int = 3) -> list[int]:
+    """Merge a batch of int-keyed records into the keyed table at ``root``, and return
+    the parts that were written anew.
+
+    Records are identified by (path, offset), and those that the table already holds
+    are left out. Only parts that gain records are written, into a folder of their own
+    that counts once its commit record exists; a batch that brings nothing new writes
+    nothing. A stop mid-merge leaves the table as it was. ``parts`` stays as it was at
+    the first merge.
     """
-    cur = current_version(spark, root)
-    merged = batch.select("key", "value", "path", "offset")
-    if cur is not None:
-        old = read_keyed_table(spark, cur).select("key", "value", "path", "offset")
-        merged = old.unionByName(merged)
-    merged = merged.dropDuplicates(["path", "offset"])
+    held = current_parts(spark, root)
+    fresh = batch.select("key", "value", "path", "offset").dropDuplicates(["path", "offset"])
+    if held:
+        stored = read_layout(spark, next(iter(held)))["parts"]
+        if stored != parts:
+            raise ValueError(f"the table has {stored} parts, not {parts}")
+        ensure_checkpoint_dir(spark)
+        table = merged_table(spark, root)
+        fresh = fresh.join(table.select("path", "offset"), ["path", "offset"], "left_anti").checkpoint()
+    gaining = sorted(r.part for r in fresh.select(hash_part("key", parts).alias("part")).distinct().collect())
+    if not gaining:
+        return []
+    if held:
+        fresh = table.filter(F.col("part").isin(gaining)).drop("part", "pos").unionByName(fresh)
     seq, path = new_version_path(spark, root)
-    write_keyed_table(
-        merged, path, order_by=["value", "path", "offset"], parts=parts, placement="int"
-    )
-    commit_version(spark, root, seq, path)
-    return path
+    write_keyed_table(fresh, path, order_by=["value", "path", "offset"], parts=parts, placement="int")
+    commit_version(spark, root, seq, path, [str(p) for p in gaining])
+    return gaining
 
 
 def keyed_table_refresh(
@@ -330,9 +345,7 @@ def keyed_table_refresh(
     merge_keyed_batch(spark, root, older, parts)
     merge_keyed_batch(spark, root, newer, parts)
     merge_keyed_batch(spark, root, newer, parts)
-    return read_keyed_table(spark, current_version(spark, root)).select(
-        "part", "pos", "key", "value", "path", "offset"
-    )
+    return merged_table(spark, root)
 
 
 def int_keyed_records_landed(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -12,15 +12,18 @@ from kvbatch.plans.dumps import INT_RECORDS_SQL
 from kvbatch.sources.tables import read_table
 from kvbatch.sources.versions import commit_output, output_folder
 
+# Records with an integer key and the day that their file's folder names.
+DATED_RECORDS_SQL = f"""
+SELECT *, list_filter(
+  list_transform(string_split(path, '/')[:-2],
+                 lambda f: CASE WHEN regexp_full_match(f, 'dt=[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
+                           THEN TRY_CAST(substr(f, 4) AS DATE) END),
+  lambda d: d IS NOT NULL)[1] AS day
+FROM ({INT_RECORDS_SQL}) r
+"""
+
 KEY_HISTORY_SQL = f"""
-WITH dated AS (
-  SELECT *, list_filter(
-    list_transform(string_split(path, '/')[:-2],
-                   lambda f: CASE WHEN regexp_full_match(f, 'dt=[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
-                             THEN TRY_CAST(substr(f, 4) AS DATE) END),
-    lambda d: d IS NOT NULL)[1] AS day
-  FROM ({INT_RECORDS_SQL}) r
-),
+WITH dated AS ({DATED_RECORDS_SQL}),
 daily AS (
   SELECT DISTINCT ON (key, day) key, day, value FROM dated WHERE day IS NOT NULL
   ORDER BY key, day, landed DESC NULLS LAST, path DESC, "offset" DESC
@@ -31,6 +34,13 @@ FROM compared WHERE before IS DISTINCT FROM value
 """
 
 
+def dated_records(lines: DataFrame) -> DataFrame:
+    """Dump lines with an integer key and a day, as (day, landed, path, offset, key,
+    value); the others are left out."""
+    dated = lines.withColumn("day", folder_day("path")).filter(F.col("day").isNotNull())
+    return to_int_key(parse_kv(dated), on_error="drop").select("day", "landed", "path", "offset", "key", "value")
+
+
 def versions_of(daily: DataFrame) -> DataFrame:
     """Merge successive days with equal values: (key, day, value) rows, one per
     key and day, become (key, value, valid_from, valid_to)."""
@@ -52,8 +62,7 @@ def key_history(spark: SparkSession, base_dir: str, out_dir: str | None = None)
     frequent key with as many rows as there are days.
     """
     out = output_folder(spark, out_dir, "key_history")
-    lines = read_table(spark, base_dir, "kv_lines").withColumn("day", folder_day("path"))
-    records = to_int_key(parse_kv(lines.filter(F.col("day").isNotNull())), on_error="drop")
+    records = dated_records(read_table(spark, base_dir, "kv_lines"))
     newest = F.max(F.struct("landed", "path", "offset", "value"))
     daily = records.groupBy("key", "day").agg(newest["value"].alias("value"))
     history = versions_of(daily)
