@@ -1,11 +1,11 @@
-"""Collocations: phrases whose words stand together far more often than chance.
+"""Collocations: phrases whose words stand together far more often than by chance.
 
 Phrases are mined per language. A phrase can only be frequent if the phrases inside
-it are, so pairs are summed up only where both words are frequent, and longer
-phrases only where all their pairs are. These passes work with hashes: a clash can
-let a rare phrase through, but never loses a frequent one. What remains is counted
-exactly, all lengths at once: tries of the candidate phrases go to all tasks, which
-walk them from every position of their texts at the same time.
+it are, so pairs are counted only where both words are frequent, and longer phrases
+only where all their pairs are. Frequent words have numbers, so that every sum belongs
+to one phrase alone, and is exact. The texts are read three times, however many
+phrases there are: for words, for pairs, and for all longer phrases. These are counted
+together, as the beginnings of the longest run of words that starts at each place.
 """
 
 from __future__ import annotations
@@ -13,26 +13,23 @@ from __future__ import annotations
 from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
-from math import ceil
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from kvbatch.llm.arrow import map_batches, slices
-from kvbatch.llm.tries import Trie
+from kvbatch.llm.arrow import slices
 from kvbatch.operators.positions import with_positions
 from kvbatch.sources.tables import read_table
 from kvbatch.sources.workspace import ensure_checkpoint_dir
 
-#: Phrases in one trie. More phrases make more tries and as many passes.
-TRIE_PHRASES = 400_000
-#: Hashes of frequent words or pairs that go to all tasks (8 bytes each). Where there
-#: are more, the next pass sums up phrases without leaving any out beforehand.
-MOST_KNOWN = 4_000_000
-#: Phrases, of all lengths together, gathered in a task before they are summed up.
+#: Frequent pairs that tasks are told of (2 to 4 bytes each). Where there are more, longer
+#: phrases are counted wherever all their words are frequent.
+MOST_KNOWN = 16_000_000
+#: Pairs or runs of words gathered in a task before they are summed up.
 GATHERED = 2_000_000
 #: Sums that a task hands on at once.
 BATCH_SUMS = 100_000
@@ -76,164 +73,175 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield _word_counts(lang, counts)
 
 
-def _is_known(known: np.ndarray | None, ids: np.ndarray) -> np.ndarray:
-    if known is None:
-        return np.ones(len(ids), bool)
-    at = np.searchsorted(known, ids)
-    at[at == len(known)] = 0
-    return known[at] == ids if len(known) else np.zeros(len(ids), bool)
+class _WordNumbers(dict):
+    """Numbers of a language's words: the places (from 1) of their hashes among the
+    sorted hashes of all frequent words; 0 for pieces' ends and for rare words."""
 
-
-class _WordIds(dict):
-    """Hashes of a language's words, as Spark's xxhash64(lang, word) gives them;
-    0 for pieces' ends and for words that are not frequent."""
-
-    def __init__(self, lang: str, known: np.ndarray | None):
+    def __init__(self, lang: str, salt: str, known: np.ndarray):
         super().__init__({BREAK: 0})
-        self.seed = xxhash.xxh64_intdigest(lang.encode(), 42)
-        self.known = None if known is None else memoryview(known)
+        self.seed = xxhash.xxh64_intdigest(lang.encode(), xxhash.xxh64_intdigest(salt.encode(), 42))
+        self.known = memoryview(known)
 
     def __missing__(self, word: bytes) -> int:
         if len(self) > 1_000_000:
             self.clear()
             self[BREAK] = 0
         found = xxhash.xxh64_intdigest(word, self.seed)
-        if self.known is not None:
-            at = bisect_left(self.known, found)
-            found = found if at < len(self.known) and self.known[at] == found else 0
-        self[word] = found
-        return found
-
-
-def _sum_phrases(
-    batches: Iterator[pa.RecordBatch], lengths: range, known: list[np.ndarray | None]
+        at = bisect_left(self.known, found)
+        self[word] = number = at + 1 if at < len(self.known) and self.known[at] == found else 0
+        return number
+
+
+def _number_words(words: DataFrame, least: int) -> tuple[DataFrame, tuple[str, np.ndarray]]:
+    """The frequent words with their numbers (lang, phrase, n, number), and what tasks
+    need to find these: a salt and the sorted hashes. With that salt, no other word has
+    the hash of a frequent one."""
+    for salt in map(str, count()):
+        hashed = words.withColumn("id", F.xxhash64(F.lit(salt), "lang", "phrase"))
+        frequent = hashed.filter(F.col("n") >= least)
+        known = np.unique(_column(frequent, "id").view(np.uint64))
+        if hashed.join(frequent.select("id"), "id", "left_semi").count() == len(known):
+            break
+    unsigned = [F.col("id") < 0, "id"]
+    return with_positions(frequent, unsigned, pos_col="number").drop("id"), (salt, known)
+
+
+def _column(df: DataFrame, name: str) -> np.ndarray:
+    return df.select(name).toArrow()[name].to_numpy()
+
+
+class _Pairs:
+    """A set of pairs as a table of bits. It may take a few others for its own."""
+
+    def __init__(self, pairs: np.ndarray):
+        size = max(10, (16 * len(pairs)).bit_length())
+        self.shift = np.uint64(64 - size)
+        cells = np.zeros(1 << size, bool)
+        cells[self._cells(pairs)] = True
+        self.bits = np.packbits(cells, bitorder="little")
+
+    def _cells(self, pairs: np.ndarray) -> np.ndarray:
+        return (pairs.view(np.uint64) * FACTOR >> self.shift).view(np.int64)
+
+    def has(self, pairs: np.ndarray) -> np.ndarray:
+        cells = self._cells(pairs)
+        return (self.bits[cells >> 3] >> (cells & 7).astype(np.uint8) & 1).astype(bool)
+
+
+def _sums(columns: list[np.ndarray], names: list[str]) -> Iterator[pa.RecordBatch]:
+    """How often each row occurs. Rows are sorted by a hash; where two share one, a row
+    may get several sums."""
+    mixed = np.zeros(len(columns[0]), np.uint64)
+    for column in columns:
+        mixed = (mixed ^ column.astype(np.uint64)) * FACTOR
+        mixed ^= mixed >> np.uint64(32)
+    order = np.argsort(mixed)
+    columns = [column[order] for column in columns]
+    new = np.ones(len(order), bool)
+    new[1:] = np.logical_or.reduce([column[1:] != column[:-1] for column in columns])
+    first = np.flatnonzero(new)
+    n = np.diff(first, append=len(order))
+    for start in range(0, len(first), BATCH_SUMS):
+        some = first[start : start + BATCH_SUMS]
+        arrays = [pa.array(column[some]) for column in columns]
+        yield pa.RecordBatch.from_arrays([*arrays, pa.array(n[start : start + BATCH_SUMS])], [*names, "n"])
+
+
+def _count_runs(
+    batches: Iterator[pa.RecordBatch], words: tuple[str, np.ndarray], longest: int, pairs: _Pairs | None
 ) -> Iterator[pa.RecordBatch]:
-    """Sums of the phrases of these lengths whose words and pairs are ``known``. Each
-    is named by the hash of all its words but the last, and that of the last."""
-    tables: dict[str, _WordIds] = {}
-    gathered: dict[int, list[tuple[np.ndarray, np.ndarray]]] = {length: [] for length in lengths}
+    """Sums of all pairs of frequent words, if ``longest`` is 2. Otherwise, of the
+    longest run of ``pairs`` from each place on, of 3 to ``longest`` words: the first
+    two as one number, then each word's, and 0 after the run's end."""
+    tables: dict[str, _WordNumbers] = {}
+    names = ["pair", *_later(longest)]
+    gathered: list[list[np.ndarray]] = []
 
     def summed() -> Iterator[pa.RecordBatch]:
-        for length in lengths:
-            if not gathered[length]:
-                continue
-            left, last = (np.concatenate(x) for x in zip(*gathered[length], strict=True))
-            gathered[length].clear()
-            _, first, n = np.unique(left * FACTOR + last, return_index=True, return_counts=True)
-            for start in range(0, len(n), BATCH_SUMS):
-                some = first[start : start + BATCH_SUMS]
-                columns = [np.full(len(some), length), left[some].view(np.int64), last[some].view(np.int64)]
-                columns.append(n[start : start + BATCH_SUMS])
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["length", "left", "last", "n"])
-
-    for lang, words in _streams(batches):
-        table = tables.setdefault(lang, _WordIds(lang, known[0]))
-        ids = np.fromiter(map(table.__getitem__, words), np.uint64, len(words))
-        at = np.flatnonzero(ids)
-        phrases = ids[at]
-        for length in range(2, lengths.stop):
-            both = np.flatnonzero(at[1:] == at[:-1] + 1)  # the phrase at the next word remains as well
-            at, left = at[both], phrases[both]
-            last = ids[at + length - 1]
-            phrases = left * FACTOR + last
-            if length in lengths:
-                gathered[length].append((left, last))
-            else:
-                kept = _is_known(known[length - 1], phrases)
-                at, phrases = at[kept], phrases[kept]
-        if sum(len(left) for parts in gathered.values() for left, _ in parts) > GATHERED:
+        columns = [np.concatenate(parts) for parts in zip(*gathered, strict=True)]
+        gathered.clear()
+        if columns:
+            yield from _sums(columns, names)
+
+    for lang, texts in _streams(batches):
+        table = tables.setdefault(lang, _WordNumbers(lang, *words))
+        numbers = np.zeros(len(texts) + longest, np.int64)
+        numbers[: len(texts)] = np.fromiter(map(table.__getitem__, texts), np.int64, len(texts))
+        both = numbers[:-1] << 32 | numbers[1:]
+        joined = (numbers[:-1] > 0) & (numbers[1:] > 0)
+        if pairs is not None:
+            joined[joined] = pairs.has(both[joined])
+        at = np.flatnonzero(joined if longest == 2 else joined[:-1] & joined[1:])
+        run, goes_on = [both[at]], np.ones(len(at), bool)
+        for i in range(2, longest):
+            goes_on = goes_on & joined[at + i - 1]
+            run.append(np.where(goes_on, numbers[at + i], 0).astype(np.int32))
+        gathered.append(run)
+        if sum(len(run[0]) for run in gathered) > GATHERED:
             yield from summed()
     yield from summed()
 
 
-def _phrase_ids(batch: pa.RecordBatch) -> dict:
-    left, last = (batch[c].to_numpy().view(np.uint64) for c in ("left", "last"))
-    return {"id": pa.array((left * FACTOR + last).view(np.int64)), "left": batch["left"], "last": batch["last"]}
-
-
-def _known(phrases: DataFrame) -> np.ndarray | None:
-    """Sorted hashes of the phrases, if they are few enough to send around."""
-    if phrases.count() > MOST_KNOWN:
-        return None
-    ids = np.array([r.id for r in phrases.select("id").toLocalIterator()], np.int64)
-    return np.unique(ids.view(np.uint64))
-
-
-def _candidates(texts: DataFrame, words: DataFrame, least: int, longest: int) -> DataFrame:
-    """Phrases (lang, phrase) of up to ``longest`` words that may occur ``least``
-    times or more; none that does is missing."""
-    words = words.filter(F.col("n") >= least).select(F.xxhash64("lang", "phrase").alias("id"), "lang", "phrase")
-    levels, known = [words], [_known(words)]
-    for lengths in (range(2, 3), range(3, longest + 1)):
-        sent = texts.sparkSession.sparkContext.broadcast(known)
-        frequent = (
-            texts.mapInArrow(
-                lambda batches, lengths=lengths, sent=sent: _sum_phrases(batches, lengths, sent.value),
-                "length long, left long, last long, n long",
-            )
-            .groupBy("length", "left", "last")
-            .agg(F.sum("n").alias("n"))
-            .filter(F.col("n") >= least)
-            .checkpoint()
+def _later(longest: int) -> list[str]:
+    """Columns of a phrase's third word and those after it."""
+    return [f"word{i}" for i in range(3, longest + 1)]
+
+
+def count_phrases(texts: DataFrame, words: DataFrame, least: int, longest: int) -> DataFrame:
+    """How often each phrase of up to ``longest`` words occurs in ``texts`` (lang, text),
+    if ``least`` times or more, as (lang, phrase, n). ``words`` are the counts of all
+    single words."""
+    words, numbers = _number_words(words, least)
+    words = words.checkpoint()
+    sent = texts.sparkSession.sparkContext.broadcast(numbers)
+    found = (
+        texts.mapInArrow(lambda batches: _count_runs(batches, sent.value, 2, None), "pair long, n long")
+        .groupBy("pair")
+        .agg(F.sum("n").alias("n"))
+        .filter(F.col("n") >= least)
+        .checkpoint()
+    )
+    later = _later(longest)
+    if later:
+        pairs = None if found.count() > MOST_KNOWN else _Pairs(_column(found, "pair"))
+        known = texts.sparkSession.sparkContext.broadcast(pairs)
+        runs = texts.mapInArrow(
+            lambda batches: _count_runs(batches, sent.value, longest, known.value),
+            ", ".join(["pair long", *[f"{word} int" for word in later], "n long"]),
         )
-        for length in lengths:
-            ids = frequent.filter(F.col("length") == length).select("left", "last")
-            named = (
-                map_batches(ids, _phrase_ids, "id long, left long, last long")
-                .join(levels[-1].select(F.col("id").alias("left"), "lang", F.col("phrase").alias("start")), "left")
-                .join(words.select(F.col("id").alias("last"), "phrase"), "last")
-                .select("id", "lang", F.concat_ws(" ", "start", "phrase").alias("phrase"))
-            )
-            levels.append(named.checkpoint())
-        known = [*known, _known(levels[-1])]
-    found = levels[0]
-    for level in levels[1:]:
-        found = found.unionByName(level)
-    return found.select("lang", "phrase").distinct()
-
-
-class _Counter:
-    """Counts a set of phrases in all texts that a task reads."""
-
-    def __init__(self, phrases: list[tuple[str, str]]):
-        self.phrases = phrases
-        self.langs: dict[str, int] = {}
-        self.words: dict[bytes, int] = {}
-        sequences = []
-        for lang, phrase in phrases:
-            words = [self.words.setdefault(w, len(self.words) + 1) for w in phrase.encode().split(b" ")]
-            sequences.append((self.langs.setdefault(lang, len(self.langs) + 1), *words))
-        self.depth = max(map(len, sequences), default=1) - 1
-        self.trie = Trie(sequences)
-
-    def __call__(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(len(self.trie.base), np.int64)
-        for lang, words in _streams(batches):
-            if lang in self.langs:
-                symbols = np.fromiter((self.words.get(w, 0) for w in words), np.int64, len(words))
-                root = self.trie.base[0] + self.langs[lang]
-                self.trie.count(np.full(len(words), root), symbols, self.depth, counts)
-        found = counts[self.trie.ends]
-        seen = np.flatnonzero(found)
-        for some in np.array_split(seen, len(seen) // 100_000 + 1):
-            langs, phrases = zip(*[self.phrases[i] for i in some], strict=True) if len(some) else ((), ())
-            yield pa.RecordBatch.from_pydict(
-                {"lang": pa.array(langs, pa.string()), "phrase": pa.array(phrases, pa.string()), "n": found[some]}
-            )
-
-
-def count_phrases(texts: DataFrame, phrases: DataFrame) -> DataFrame:
-    """How often each of ``phrases`` (lang, phrase) occurs in ``texts`` (lang, text)."""
-    tries = ceil(phrases.count() / TRIE_PHRASES)
-    dealt = phrases.withColumn("trie", F.pmod(F.xxhash64("phrase", "lang"), F.lit(max(tries, 1)))).checkpoint()
-    schema = "lang string, phrase string, n long"
-    counts = texts.sparkSession.createDataFrame([], schema)
-    for i in range(tries):
-        own = [(r.lang, r.phrase) for r in dealt.filter(F.col("trie") == i).toLocalIterator()]
-        sent = texts.sparkSession.sparkContext.broadcast(_Counter(own))
-        part = texts.mapInArrow(lambda batches, sent=sent: sent.value(batches), schema)
-        counts = counts.unionByName(part.groupBy("lang", "phrase").agg(F.sum("n").alias("n")))
-    return counts
+        longer = _beginnings(runs.repartition("pair", "word3"), later, least)
+        found = found.unionByName(longer, allowMissingColumns=True)
+    return words.select("lang", "phrase", "n").unionByName(_named(found, words, later)).checkpoint()
+
+
+def _beginnings(runs: DataFrame, later: list[str], least: int) -> DataFrame:
+    """Phrases with which ``least`` runs or more begin. The sums for all lengths come from
+    the same sorted rows; the first row of those that begin alike hands on their sum."""
+    runs = runs.groupBy("pair", *later).agg(F.sum("n").alias("n"))
+    phrases = []
+    for i, word in enumerate(later):
+        total, nth = F.col("n"), F.lit(1)
+        if i < len(later) - 1:
+            alike = Window.partitionBy("pair", *later[: i + 1]).orderBy(*later[i + 1 :])
+            whole = alike.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+            runs = runs.select("*", F.sum("n").over(whole).alias(f"n_{word}"), F.row_number().over(alike).alias(f"nth_{word}"))
+            total, nth = F.col(f"n_{word}"), F.col(f"nth_{word}")
+            if i == 0:  # most runs begin with three words that are rare together
+                runs = runs.filter(total >= least)
+        words = [(F.col(w) if j <= i else F.lit(0)).alias(w) for j, w in enumerate(later)]
+        phrases.append(F.when((nth == 1) & (F.col(word) > 0) & (total >= least), F.struct(*words, total.alias("n"))))
+    return runs.select("pair", F.explode(F.array_compact(F.array(*phrases))).alias("phrase")).select("pair", "phrase.*")
+
+
+def _named(found: DataFrame, words: DataFrame, later: list[str]) -> DataFrame:
+    """Phrases in words instead of numbers."""
+    named = found.withColumn("word1", F.shiftright("pair", 32)).withColumn("word2", F.col("pair").bitwiseAND(2**32 - 1))
+    columns = ["word1", "word2", *later]
+    for word in columns:
+        own = words.select(F.col("number").alias(word), F.struct("lang", "phrase").alias(f"{word}_is"))
+        named = named.join(own, word, "left")
+    phrase = F.concat_ws(" ", *[f"{word}_is.phrase" for word in columns])
+    return named.select("word1_is.lang", phrase.alias("phrase"), "n")
 
 
 def _inner_phrases(words):
@@ -274,7 +282,7 @@ def collocations(
         .checkpoint()
     )
     totals = words.groupBy("lang").agg(F.sum("n").alias("n"))
-    counts = count_phrases(texts, _candidates(texts, words, least, longest)).checkpoint()
+    counts = count_phrases(texts, words, least, longest)
 
     own = F.split("phrase", " ")
     found = counts.withColumnRenamed("n", "a").withColumn("words", own).filter((F.col("a") >= least) & (F.size("words") > 1))

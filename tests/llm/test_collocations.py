@@ -77,13 +77,38 @@ def test_collocations_equal_plain_counts(spark, monkeypatch):
     wanted = expected(rows, 10, 5, 60)
     assert len({w[0] for w in wanted}) == 3
     assert sorted(tuple(r) for r in mining.collocations(docs, 10, 5, 60).collect()) == wanted
-    # Several tries, and no hashes sent ahead: the same result.
-    monkeypatch.setattr(mining, "TRIE_PHRASES", 50)
+    # Many small sums, and no pairs sent ahead: the same result.
+    monkeypatch.setattr(mining, "GATHERED", 50)
+    monkeypatch.setattr(mining, "BATCH_SUMS", 7)
     monkeypatch.setattr(mining, "MOST_KNOWN", 0)
     assert sorted(tuple(r) for r in mining.collocations(docs, 10, 5, 60).collect()) == wanted
     assert sorted(tuple(r) for r in mining.collocations(docs, 10, 4, 9, 50).collect()) == expected(rows, 10, 4, 9, 50)
 
 
+def test_texts_are_read_three_times(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    rows = made_up_texts()
+    docs = spark.createDataFrame(rows, "lang string, text string").mapInArrow(counted, "lang string, text string")
+    assert sorted(tuple(r) for r in mining.collocations(docs, 10, 5, 60).collect()) == expected(rows, 10, 5, 60)
+    assert read.value == 3 * len(rows)
+
+
+def test_words_with_equal_hashes_are_told_apart(spark, monkeypatch):
+    """The first salt is made to give all words one hash."""
+    real = mining.F.xxhash64
+    monkeypatch.setattr(mining.F, "xxhash64", lambda salt, *cols: real(salt, *cols) * (salt != "0").cast("long"))
+    words = spark.createDataFrame([("en", "a", 9), ("en", "b", 9), ("en", "c", 1)], "lang string, phrase string, n long")
+    numbered, (salt, known) = mining._number_words(words, 5)
+    assert salt == "1" and len(known) == 2
+    assert sorted(r.number for r in numbered.collect()) == [1, 2]
+
+
 def test_collocations_of_odd_rows(spark, odd_docs, no_docs):
     assert mining.collocations(no_docs).count() == 0
     assert mining.collocations(odd_docs).count() == 0
