@@ -103,6 +103,23 @@ def test_each_seq_route_has_files_of_its_own(spark, monkeypatch):
     assert routed.read_seq_route(spark, out, "seq/none").count() == 0
 
 
+def test_routes_take_no_task_each(spark):
+    """Few tasks write many routes, and long and odd values come back as they were."""
+    texts = ["", "é中\t", "x" * 200, "y" * 70_000]
+    rows = [(k, f"{k}/{i}", {"seq": f"{k}/{i}", "map": "1"}.get(k), texts[i % 4]) for k in ("seq", "text", "map") for i in range(60)]
+    rows += [("map", "map/0", str(n), "z") for n in range(2, 2500)]
+    out = fresh_dir(spark, "t-many-routes")
+    spark.sparkContext.setJobGroup("routes", "routes")
+    write_routed(spark.createDataFrame(rows, "kind string, route string, out_key string, value string"), out, partitions=2)
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    tracker = spark.sparkContext.statusTracker()
+    stages = [s for job in tracker.getJobIdsForGroup("routes") for s in tracker.getJobInfo(job).stageIds]
+    assert max(info.numTasks for info in map(tracker.getStageInfo, stages) if info) < 60
+    assert sorted(map(str, read_routed(spark, out).collect())) == sorted(
+        str(r) for r in spark.createDataFrame(rows, "kind string, route string, out_key string, value string").collect()
+    )
+
+
 def test_sequence_file_save_modes(spark):
     out = fresh_dir(spark, "t-seq-modes")
     df = spark.createDataFrame([(1, "a")], "key int, value string")
