@@ -7,8 +7,9 @@ import random
 
 from pyspark.sql import functions as F
 
-from kvbatch.operators.positions import range_parts, with_positions
+from kvbatch.operators.positions import range_parts, with_positions, with_running_total
 from kvbatch.operators.splits import exact_split_points, range_part, split_values
+from tests.plans import plan_text
 
 
 def _rows(n=3000, seed=7):
@@ -119,3 +120,15 @@ def test_positions_with_nulls_match_python(spark):
         assert got == sorted(expected)
 
     check()
+
+
+def test_one_partition_numbers_rows_in_the_plan_itself(spark):
+    """Small inputs pay neither for a stored copy nor for a shuffle."""
+    rows = [("a", 3), ("b", 1), ("a", 1), ("a", 2)]
+    df = spark.createDataFrame(rows, "part string, n long")
+    numbered = with_positions(df, ["n"], ["part"], partitions=1)
+    totals = with_running_total(df, "n", ["n"], ["part"], partitions=1)
+    for got in (numbered, totals):
+        assert "Exchange" not in plan_text(got)
+    assert sorted(map(tuple, numbered.collect())) == [("a", 1, 1), ("a", 2, 2), ("a", 3, 3), ("b", 1, 1)]
+    assert sorted(map(tuple, totals.collect())) == [("a", 1, 0), ("a", 2, 1), ("a", 3, 3), ("b", 1, 0)]
