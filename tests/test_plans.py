@@ -3,6 +3,8 @@ columns, literal lookups prune parts, and sorts shuffle once."""
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from kvbatch.plans import dumps, pairs, routes
 from tests.plans import plan_text
 
@@ -54,3 +56,14 @@ def test_probe_lookup_reads_only_reached_parts(spark, tmp_path):
     assert sorted((r.probe_id, r.key, r.part) for r in hits.collect()) == [(1, 7, 1), (2, -1, 1)]
     filters = [line for line in plan_text(hits).splitlines() if "PartitionFilters" in line]
     assert filters and all(" = 1)" in line for line in filters)
+
+
+def test_a_frequent_key_is_looked_up_by_several_tasks(spark, tmp_path):
+    base = str(tmp_path / "tables")
+    # Made up for the test: a tenth of the records has the key 0, which every probe asks for.
+    line = "concat(if(id % 10 = 0, 0, id), '\\t', id) AS line"
+    spark.range(5_000).selectExpr("'/d/a.tsv' AS path", "id * 10 AS offset", line).write.parquet(f"{base}/kv_lines.parquet")
+    spark.range(3).selectExpr("id AS probe_id", "'0' AS probe").write.parquet(f"{base}/key_probes.parquet")
+    hits = dumps.partial_sort_lookup(spark, base)
+    per_task = [r["count"] for r in hits.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 1_500 and len(per_task) == 8 and max(per_task) < 400
