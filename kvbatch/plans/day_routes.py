@@ -86,8 +86,10 @@ def route_day_files(spark: SparkSession, records: DataFrame, root: str) -> None:
     if not days:
         return
     seq, folder = new_version_path(spark, root)
-    earlier = day_records(spark, root, days).join(records.select("src_path").distinct(), "src_path", "left_anti")
-    routed = with_output_keys(records).withColumn("day", folder_day("src_path")).unionByName(earlier)
+    routed = with_output_keys(records).withColumn("day", folder_day("src_path"))
+    if seq:
+        earlier = day_records(spark, root, days).join(records.select("src_path").distinct(), "src_path", "left_anti")
+        routed = routed.unionByName(earlier.select(*routed.columns))
     (
         routed.withColumn("of_day", _named("day"))
         .repartitionByRange("of_day", "src_path", "offset")

@@ -75,3 +75,13 @@ def test_runs_without_records_change_nothing(spark):
     day_routes.route_day_files(spark, spark.createDataFrame([], SCHEMA), root)
     assert current_parts(spark, root) == {}
     assert day_routes.day_records(spark, root).count() == 0
+
+
+def test_tasks_share_no_folder_of_small_files(spark):
+    """Tasks that add files to the same folder wait for each other."""
+    root = fresh_dir(spark, "t-folders")
+    rows = spark.range(400).selectExpr(f"'{FIRST}' AS src_path", "id AS offset", "concat('map/', id) AS key", "'v' AS value")
+    day_routes.route_day_files(spark, rows, root)
+    routed = day_routes.day_folder(spark, root, dt.date(2026, 11, 1))
+    files = spark.read.option("recursiveFileLookup", True).text(f"{routed}/map").inputFiles()
+    assert len(files) == 400 and len({f.rsplit("/", 1)[0] for f in files}) == 8
